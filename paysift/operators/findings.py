@@ -54,11 +54,14 @@ def format_detections(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def export_batches(log: DataFrame, size: int = 50) -> DataFrame:
-    """Pending findings, oldest first by (created_at, id), cut into files of ``size``."""
+    """Pending findings, oldest first by (created_at, id), cut into files of ``size``.
+
+    ``_rank`` is the 0-based export position, kept for ordering rows in files.
+    """
     pending = log.where(~F.col("uploaded_to_s3"))
     ranked = with_ordinal(pending, [F.col("created_at"), F.col("id")], "_rank", start=0)
     files = ranked.withColumn("file_no", (F.floor(F.col("_rank") / size) + 1).cast("int"))
-    return format_detections(files, keep=("file_no",))
+    return format_detections(files, keep=("file_no", "_rank"))
 
 
 def detection_summary(log: DataFrame) -> DataFrame:

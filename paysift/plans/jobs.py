@@ -299,3 +299,23 @@ SELECT (SELECT coalesce(max(id), 0) FROM finding_log)
        pattern_id, action_type, customer_name, merchant_id,
        false AS uploaded_to_s3, now_utc AS created_at
 FROM fresh, clock"""
+
+
+def findings_per_chunk(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       rule_params: dict | None = None) -> DataFrame:
+    """New findings per chunk and rule when the rules run after every chunk of the feed.
+
+    The whole feed is evaluated as one batch of chunks in arrival order, with
+    the same per-chunk evaluation the stream uses, so the counts sum to the
+    stream's findings.
+    """
+    from paysift.streaming.consumer import ChunkConsumer, ConsumerState
+    root = work_dir or new_run_dir(spark, "prefix")
+    state = ConsumerState(root)
+    consumer = ChunkConsumer(state, weights=inputs.weights(spark, data_dir),
+                             base_log=tables.finding_log(spark, data_dir),
+                             stages=frozenset({"ingest", "summary", "detect"}),
+                             rule_params=dict(rule_params or {}))
+    consumer(tables.payment_feed(spark, data_dir), 0)
+    found = spark.read.parquet(store.part_path(state.findings, 0))
+    return found.groupBy("chunk_id", "pattern_id").agg(F.count(F.lit(1)).alias("new_findings"))

@@ -93,6 +93,7 @@ class ChunkConsumer:
     stages: frozenset = field(default_factory=lambda: ALL_STAGES)
     export_size: int = 50
     start_utc: str | None = None
+    rule_params: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -149,7 +150,7 @@ class ChunkConsumer:
         weights = self.weights if self.weights is not None else \
             spark.createDataFrame([], schemas.WEIGHTS_SCHEMA)
         emitted = store.read_table(spark, s.findings, FINDINGS_SCHEMA, below=b)
-        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights), base_log, emitted)
+        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights, **self.rule_params), base_log, emitted)
         numbered = with_ordinal(hits, [F.col("pos"), *[F.col(c) for c in schemas.FINDING_KEY]],
                                 "_ord", start=1)
         all_log = base_log.select("id").unionByName(emitted.select("id"))

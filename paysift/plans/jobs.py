@@ -319,3 +319,20 @@ def findings_per_chunk(spark: SparkSession, data_dir: str, work_dir: str | None
     consumer(tables.payment_feed(spark, data_dir), 0)
     found = spark.read.parquet(store.part_path(state.findings, 0))
     return found.groupBy("chunk_id", "pattern_id").agg(F.count(F.lit(1)).alias("new_findings"))
+
+
+def source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """The transactions and weights CSVs of a source folder, found by name ignoring case.
+
+    The transactions file is required; the weights file may be absent, in
+    which case every weight counts as 0 downstream. Columns are renamed from
+    the CSV headers to the table names and kept as text.
+    """
+    tx = csv_files.named_csv(spark, folder, "transactions.csv", required=True)
+    tx = tx.select(*[F.col(h).alias(c) for c, h in
+                     zip(schemas.FEED_SOURCE_COLUMNS, schemas.FEED_CSV_HEADER) if h in tx.columns])
+    weights = csv_files.named_csv(spark, folder, "customerimportance.csv", required=False)
+    if weights is not None:
+        weights = weights.select(*[F.col(h).alias(c) for c, h in zip(
+            ["customer_id", "transaction_type", "weightage"], schemas.IMPORTANCE_CSV_HEADER)])
+    return tx, weights

@@ -17,13 +17,24 @@ from pyspark.sql import functions as F
 from paysift.session import shared_dir
 
 
+# Inputs up to this many rows are numbered in one task, which is cheaper than
+# a distributed numbering for the handful of rows a micro-batch produces.
+SMALL_INPUT_ROWS = 10000
+
+
 def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal",
                  start: int = 0, num_partitions: int | None = None,
-                 checkpoint: bool = True) -> DataFrame:
+                 checkpoint: bool = True, small_input_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
     """Add column ``name`` = ``start`` + 0-based position of the row in ``order``.
 
     ``order`` should be a total order; rows that tie must be interchangeable.
+    When a count shows the input has at most ``small_input_rows`` rows, a
+    single-partition ``row_number`` numbers it; otherwise the distributed
+    method below is used.
     """
+    if small_input_rows and df.limit(small_input_rows + 1).count() <= small_input_rows:
+        w = Window.orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w) - 1 + F.lit(start))
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)

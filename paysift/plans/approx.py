@@ -27,6 +27,6 @@ def approx_overall_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_merchant_percentiles(spark: SparkSession, data_dir: str,
                                 min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Approximate per-merchant cutoffs for monitoring; the rules use the exact ones."""
-    profile = R.customer_profile(inputs.summary(spark, data_dir), inputs.weights(spark, data_dir),
-                                 min_merchant_tx)
+    profile = R.customer_profile(inputs.summary(spark, data_dir, True),
+                                 inputs.weights(spark, data_dir, True), min_merchant_tx)
     return A.approx_merchant_percentiles(profile)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators.ingest import stored_transactions, weight_snapshot
 from paysift.operators.summary import customer_merchant_summary
+from paysift.session import shared_dir
 from paysift.sources import tables
 
 
@@ -32,14 +33,26 @@ def stored(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return stored_transactions(feed, feed_clock(spark, data_dir) if now is None else now)
 
 
-def weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, lineage cut.
+
+    Used for the small derived tables that several parts of one plan read, so
+    the feed is deduplicated once per plan rather than once per reader.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def weights(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """The weight snapshot over all weight loads."""
-    return weight_snapshot(tables.importance_feed(spark, data_dir))
+    snapshot = weight_snapshot(tables.importance_feed(spark, data_dir))
+    return materialized(snapshot) if materialize else snapshot
 
 
-def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
     """The customer-merchant summary of the stored transactions."""
-    return customer_merchant_summary(stored(spark, data_dir))
+    s = customer_merchant_summary(stored(spark, data_dir))
+    return materialized(s) if materialize else s
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:

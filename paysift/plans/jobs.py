@@ -108,9 +108,9 @@ def batch_detect_run(spark: SparkSession, data_dir: str, start=None, now=None, n
     now_utc = inputs.feed_clock(spark, data_dir) if now_utc is None else now_utc
     now = D.ist_now(now_utc) if now is None else now
     start = now if start is None else start
-    summary = checkpointed(customer_merchant_summary(inputs.stored(spark, data_dir)))
+    summary = inputs.summary(spark, data_dir, materialize=True)
     log = finding_log_with(spark, data_dir, path)
-    fresh = R.detect_all(summary, inputs.weights(spark, data_dir), log)
+    fresh = R.detect_all(summary, inputs.weights(spark, data_dir, materialize=True), log)
     rows = D.stamp_findings(fresh, log, start, now, now_utc)
     number = store.next_part(spark, path)
     return spark.read.parquet(store.write_part(rows, path, number))

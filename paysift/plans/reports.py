@@ -34,7 +34,7 @@ def low_ticket_customers(spark: SparkSession, data_dir: str, min_tx: int = R.MIN
                          max_avg=R.MAX_AVG) -> DataFrame:
     """CHILD groups with their amount statistics, before suppression."""
     tx = inputs.stored(spark, data_dir)
-    return P.low_ticket_customers(inputs.summary(spark, data_dir), tx, min_tx, max_avg)
+    return P.low_ticket_customers(inputs.summary(spark, data_dir, True), tx, min_tx, max_avg)
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def customer_percent_rank(spark: SparkSession, data_dir: str,
                           min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Customer counts and percent ranks at eligible merchants."""
     tx = inputs.stored(spark, data_dir)
-    return P.customer_percent_rank(tx, inputs.summary(spark, data_dir), min_merchant_tx)
+    return P.customer_percent_rank(tx, inputs.summary(spark, data_dir, True), min_merchant_tx)
 
 
 def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def eligible_transactions(spark: SparkSession, data_dir: str,
                           min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Stored transactions at merchants that pass the UPGRADE size test."""
     tx = inputs.stored(spark, data_dir)
-    return R.eligible_transactions(tx, inputs.summary(spark, data_dir), min_merchant_tx)
+    return R.eligible_transactions(tx, inputs.summary(spark, data_dir, True), min_merchant_tx)
 
 
 def join_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def join_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, data_dir: str,
                      min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Per customer and eligible merchant: count and mean weight over the types used."""
-    return R.customer_profile(inputs.summary(spark, data_dir), inputs.weights(spark, data_dir),
-                              min_merchant_tx)
+    return R.customer_profile(inputs.summary(spark, data_dir, True),
+                              inputs.weights(spark, data_dir, True), min_merchant_tx)
 
 
 def merchant_percentiles(spark: SparkSession, data_dir: str,
@@ -63,7 +63,8 @@ def detect_upgrade(spark: SparkSession, data_dir: str,
                    min_merchant_tx: int = R.MIN_MERCHANT_TX, hi: float = R.HI,
                    lo: float = R.LO) -> DataFrame:
     """Rule 1 (UPGRADE) findings not yet in the finding log."""
-    return R.detect_upgrade(inputs.summary(spark, data_dir), inputs.weights(spark, data_dir),
+    return R.detect_upgrade(inputs.summary(spark, data_dir, True),
+                            inputs.weights(spark, data_dir, True),
                             inputs.log(spark, data_dir), min_merchant_tx, hi, lo)
 
 
@@ -81,7 +82,7 @@ def detect_dei(spark: SparkSession, data_dir: str, min_female: int = R.MIN_FEMAL
 
 def detect_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """New findings of all three rules."""
-    return R.detect_all(inputs.summary(spark, data_dir), inputs.weights(spark, data_dir),
+    return R.detect_all(inputs.summary(spark, data_dir, True), inputs.weights(spark, data_dir, True),
                         inputs.log(spark, data_dir))
 
 

@@ -70,8 +70,8 @@ class ConsumerState:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in {"chunks", "transactions", "summary", "findings", "exported", "quality",
-                    "lines", "histogram"}:
+        if name in {"chunks", "transactions", "summary", "hits", "findings", "exported",
+                    "quality", "lines", "histogram"}:
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
@@ -96,13 +96,20 @@ class ChunkConsumer:
     rule_params: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # The batch is re-readable from its files, so caching it is safe: a lost
+        # executor's blocks are rebuilt by reading the same files again.
+        batch = batch.persist()
+        try:
+            self._process(batch, int(batch_id))
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, b: int) -> None:
         spark = batch.sparkSession
         shared_dir(spark)
         s = self.state
-        b = int(batch_id)
         seen = store.read_table(spark, s.chunks, CHUNKS_SCHEMA, below=b)
         lines = batch.join(seen.select("chunk_id"), "chunk_id", "left_anti")
-        lines = lines.checkpoint(eager=True)
         positions = prefix.chunk_positions(lines)
         store.write_part(positions, s.chunks, b)
         positions = spark.read.parquet(store.part_path(s.chunks, b))
@@ -150,7 +157,11 @@ class ChunkConsumer:
         weights = self.weights if self.weights is not None else \
             spark.createDataFrame([], schemas.WEIGHTS_SCHEMA)
         emitted = store.read_table(spark, s.findings, FINDINGS_SCHEMA, below=b)
-        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights, **self.rule_params), base_log, emitted)
+        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights, **self.rule_params),
+                                 base_log, emitted)
+        # The hit search reads the whole summary; write its (small) result once.
+        store.write_part(hits, s.hits, b)
+        hits = spark.read.parquet(store.part_path(s.hits, b))
         numbered = with_ordinal(hits, [F.col("pos"), *[F.col(c) for c in schemas.FINDING_KEY]],
                                 "_ord", start=1)
         all_log = base_log.select("id").unionByName(emitted.select("id"))

@@ -50,3 +50,28 @@ def with_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal"
     return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_offset") + F.col("_local") + F.lit(start))
             .drop("_part", "_local", "_offset"))
+
+
+def running_total(df: DataFrame, order: list[Column | str], value: str, name: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = sum of ``value`` over all rows strictly before this one in ``order``.
+
+    Distributed like ``with_ordinal``: rows are range-partitioned and
+    checkpointed, each partition's total is offset by the totals of earlier
+    partitions (a table with one row per partition), and rows add the running
+    sum within their own partition. Meant for compact tables such as one row
+    per landing.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_t"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_in", F.coalesce(F.sum(value).over(within), F.lit(0)))
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_off") + F.col("_in")).cast("long"))
+            .drop("_part", "_in", "_off"))

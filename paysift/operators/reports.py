@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from paysift import schemas
 from paysift.functions.stats import exact_mean, rank_below, rounded_percent
 from paysift.operators.rules import MAX_AVG, MIN_FEMALE, MIN_MERCHANT_TX, MIN_TX, child_groups, \
-    dei_merchants, eligible_merchants, join_importance
-
-
-def _money_sum(col: str = "transaction_amount"):
-    return F.sum(col).cast(schemas.SUM_TYPE)
+    dei_merchants, eligible_merchants, weight_cents
 
 
 def merchant_totals(transactions: DataFrame) -> DataFrame:
@@ -54,13 +50,18 @@ def customer_summary(transactions: DataFrame, k: int = 20) -> DataFrame:
 
 
 def customer_weightage(transactions: DataFrame, weights: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` (id, name, merchant) groups with the lowest mean weight per transaction."""
-    names = transactions.select("transaction_id", "customer_name")
-    joined = join_importance(transactions, weights).join(names, "transaction_id")
-    grouped = joined.groupBy("customer_id", "customer_name", "merchant_id").agg(
-        F.count(F.lit(1)).alias("total_tx"),
-        (F.sum((F.col("weightage") * 100).cast("long")).cast("double")
-         / (F.count(F.lit(1)) * 100).cast("double")).alias("avg_weightage"))
+    """The ``k`` (id, name, merchant) groups with the lowest mean weight per transaction.
+
+    Rows are counted per (id, name, merchant, type) before the weight join, so
+    the join sees one row per key instead of one per transaction.
+    """
+    per_type = transactions.groupBy("customer_id", "customer_name", "merchant_id",
+                                    "transaction_type").agg(F.count(F.lit(1)).alias("n"))
+    weighted = per_type.join(weights, ["customer_id", "transaction_type"], "left")
+    grouped = weighted.groupBy("customer_id", "customer_name", "merchant_id").agg(
+        F.sum("n").alias("total_tx"),
+        (F.sum(F.col("n") * weight_cents()).cast("double")
+         / (F.sum("n") * 100).cast("double")).alias("avg_weightage"))
     return grouped.orderBy("avg_weightage", "customer_id", "customer_name", "merchant_id").limit(k)
 
 
@@ -119,8 +120,7 @@ def gender_gap(summary: DataFrame, min_female: int = MIN_FEMALE) -> DataFrame:
         rounded_percent(F.col("female_count"), F.col("male_count")).alias("female_ratio_pct"))
 
 
-def customer_percent_rank(transactions: DataFrame, summary: DataFrame,
-                          min_merchant_tx: int = MIN_MERCHANT_TX) -> DataFrame:
+def customer_percent_rank(summary: DataFrame, min_merchant_tx: int = MIN_MERCHANT_TX) -> DataFrame:
     """Each customer's count at an eligible merchant and its percent rank there.
 
     Ranks come from the distinct counts of each merchant, so a merchant with
@@ -193,12 +193,24 @@ def weightless_keys(transactions: DataFrame, weights: DataFrame) -> DataFrame:
 
 def merchant_report(transactions: DataFrame, log: DataFrame,
                     min_merchant_tx: int = MIN_MERCHANT_TX) -> DataFrame:
-    """One row per merchant: volume, customers, amounts, gender mix, eligibility, findings."""
-    totals = merchant_totals(transactions)
-    genders = gender_by_merchant(transactions).select("merchant_id", "male_count", "female_count")
+    """One row per merchant: volume, customers, amounts, gender mix, eligibility, findings.
+
+    All transaction figures come from one pass: per (merchant, customer), then per merchant.
+    """
+    g = F.upper("gender")
+    per_customer = transactions.groupBy("merchant_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("transaction_amount").alias("na"),
+        F.sum("transaction_amount").alias("s"),
+        F.count_if(g == "MALE").alias("m"), F.count_if(g == "FEMALE").alias("f"))
+    totals = per_customer.groupBy("merchant_id").agg(
+        F.sum("n").alias("total_transactions"),
+        F.count(F.lit(1)).alias("unique_customers"),
+        F.sum("s").cast(schemas.SUM_TYPE).alias("total_amount"),
+        exact_mean(F.sum("s"), F.sum("na")).alias("avg_amount"),
+        F.sum("m").alias("male_count"), F.sum("f").alias("female_count"))
     findings = log.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("findings"), F.count_if(~F.col("uploaded_to_s3")).alias("pending"))
-    return (totals.join(genders, "merchant_id").join(findings, "merchant_id", "left")
+    return (totals.join(findings, "merchant_id", "left")
             .select("merchant_id", "total_transactions", "unique_customers", "total_amount",
                     "avg_amount", "male_count", "female_count",
                     (F.col("total_transactions") > min_merchant_tx).alias("eligible"),

@@ -9,11 +9,11 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.functions.ordinals import with_ordinal
+from paysift.functions.ordinals import running_total, with_ordinal
 from paysift.operators import findings as D
 from paysift.operators import rules as R
 from paysift.operators.ingest import ARRIVAL, new_transactions, stored_transactions, weight_snapshot
@@ -157,9 +157,22 @@ def detection_export_run(spark: SparkSession, data_dir: str, size: int = 50,
 
 
 def numbered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feed lines, repeats kept, with their 0-based ordinal in arrival order."""
+    """All feed lines, repeats kept, with their 0-based ordinal in arrival order.
+
+    Arrival order is (landed_at, chunk_id, line_no), so a line's ordinal is the
+    number of lines in earlier landings plus its rank within its landing. The
+    first part is a running total over one row per landing; the second a
+    window per landing. The join and the window share one shuffle of the feed
+    by landing, and nothing the size of the feed is checkpointed.
+    """
     feed = tables.payment_feed(spark, data_dir)
-    return with_ordinal(feed, [F.col(c) for c in ARRIVAL], "ordinal")
+    landing = ["landed_at", "chunk_id"]
+    sizes = feed.groupBy(*landing).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = running_total(sizes, [F.col(c) for c in landing], "_n", "_first").drop("_n")
+    rank = Window.partitionBy(*landing).orderBy("line_no")
+    return (feed.join(offsets, landing)
+            .withColumn("ordinal", F.col("_first") + F.row_number().over(rank) - 1)
+            .drop("_first"))
 
 
 def chunk_lines(numbered: DataFrame, offset, size: int) -> DataFrame:
@@ -206,8 +219,7 @@ def publish_from_offset(spark: SparkSession, data_dir: str, size: int, work_dir:
     progress_path = f"{work_dir}/progress"
     progress = progress_with(spark, data_dir, progress_path)
     saved = D.latest_progress(progress, F.lit(None)).select("last_processed_row").first()[0]
-    lines = chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size)
-    lines = checkpointed(lines)
+    lines = checkpointed(chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size))
     csv_files.write_chunk_files(lines, f"{work_dir}/chunks/from={saved}")
     published = lines.count()
     if published:

@@ -55,8 +55,7 @@ def gender_gap(spark: SparkSession, data_dir: str, min_female: int = R.MIN_FEMAL
 def customer_percent_rank(spark: SparkSession, data_dir: str,
                           min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Customer counts and percent ranks at eligible merchants."""
-    tx = inputs.stored(spark, data_dir)
-    return P.customer_percent_rank(tx, inputs.summary(spark, data_dir, True), min_merchant_tx)
+    return P.customer_percent_rank(inputs.summary(spark, data_dir), min_merchant_tx)
 
 
 def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,16 +96,11 @@ class ChunkConsumer:
     rule_params: dict = field(default_factory=dict)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # The batch is re-readable from its files, so caching it is safe: a lost
-        # executor's blocks are rebuilt by reading the same files again.
-        batch = batch.persist()
-        try:
-            self._process(batch, int(batch_id))
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, b: int) -> None:
+        # The batch is read straight from its files each time a step needs it:
+        # a columnar re-read is cheaper than caching, and a replay after a
+        # failure reads the same files.
         spark = batch.sparkSession
+        b = int(batch_id)
         shared_dir(spark)
         s = self.state
         seen = store.read_table(spark, s.chunks, CHUNKS_SCHEMA, below=b)

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.functions.ordinals import running_total, with_ordinal
+from paysift.functions.ordinals import running_total
 from paysift.operators import findings as D
 from paysift.operators import rules as R
-from paysift.operators.ingest import ARRIVAL, new_transactions, stored_transactions, weight_snapshot
-from paysift.operators.summary import customer_merchant_summary
+from paysift.operators.ingest import new_transactions, weight_snapshot
 from paysift.plans import inputs
 from paysift.plans.rules import RULE_CTES
-from paysift.session import new_run_dir, shared_dir
+from paysift.session import new_run_dir
 from paysift.sources import csv_files, store, tables
 
 # ---------------------------------------------------------------- ingest
@@ -90,12 +89,6 @@ def finding_log_with(spark: SparkSession, data_dir: str, log_path: str) -> DataF
     return base.unionByName(store.read_table(spark, log_path, schemas.FINDING_LOG_SCHEMA))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def batch_detect_run(spark: SparkSession, data_dir: str, start=None, now=None, now_utc=None,
                      log_path: str | None = None) -> DataFrame:
     """Evaluate all three rules once and append the new findings to the finding log.
@@ -219,9 +212,9 @@ def publish_from_offset(spark: SparkSession, data_dir: str, size: int, work_dir:
     progress_path = f"{work_dir}/progress"
     progress = progress_with(spark, data_dir, progress_path)
     saved = D.latest_progress(progress, F.lit(None)).select("last_processed_row").first()[0]
-    lines = checkpointed(chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size))
+    lines = chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size)
     csv_files.write_chunk_files(lines, f"{work_dir}/chunks/from={saved}")
-    published = lines.count()
+    published = max(0, tables.payment_feed(spark, data_dir, ["chunk_id"]).count() - saved)
     if published:
         next_row = progress.select(
             (F.coalesce(F.max("id"), F.lit(0)) + 1).cast("long").alias("id"),

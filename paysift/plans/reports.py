@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysift.operators import reports as P
 from paysift.operators import rules as R
 from paysift.plans import inputs
-from paysift.plans.inputs import STORED_SQL, SUMMARY_SQL, WEIGHTS_SQL
+from paysift.plans.inputs import STORED_SQL, WEIGHTS_SQL
 from paysift.plans.rules import RULE_CTES
 
 

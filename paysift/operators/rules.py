@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -183,3 +183,23 @@ def detect_all(summary: DataFrame, weights: DataFrame, log: DataFrame | None = N
     return (detect_upgrade(summary, weights, log)
             .unionByName(detect_child(summary, log))
             .unionByName(detect_dei(summary, log)))
+
+
+def merchant_eligibility(first_lines: DataFrame, min_merchant_tx: int = MIN_MERCHANT_TX) -> DataFrame:
+    """The chunk after which each merchant first has more than ``min_merchant_tx`` stored rows.
+
+    ``first_lines`` holds one raw line per stored transaction (its first
+    arrival) with merchant_id, chunk_id and landed_at. Rows are counted per
+    (merchant, chunk) and summed in chunk order within each merchant, so a
+    window sorts at most one row per chunk, never a merchant's rows.
+    """
+    per_chunk = (first_lines.select(F.coalesce("merchant_id", F.lit("")).alias("merchant_id"),
+                                    "chunk_id", "landed_at")
+                 .groupBy("merchant_id", "landed_at", "chunk_id").agg(F.count(F.lit(1)).alias("n")))
+    running = Window.partitionBy("merchant_id").orderBy("landed_at", "chunk_id") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_chunk.withColumn("total_transactions", F.sum("n").over(running))
+    first = Window.partitionBy("merchant_id").orderBy("landed_at", "chunk_id")
+    return (totals.where(F.col("total_transactions") > min_merchant_tx)
+            .withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1)
+            .select("merchant_id", "chunk_id", "landed_at", "total_transactions"))

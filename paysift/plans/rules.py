@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import rules as R
+from paysift.operators.ingest import ARRIVAL, first_arrivals
 from paysift.plans import inputs
+from paysift.sources import tables
 from paysift.plans.inputs import STORED_SQL, SUMMARY_SQL, WEIGHTS_SQL
 
 
@@ -86,6 +88,13 @@ def detect_all(spark: SparkSession, data_dir: str) -> DataFrame:
                         inputs.log(spark, data_dir))
 
 
+def merchant_eligibility(spark: SparkSession, data_dir: str,
+                         min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
+    """The chunk after which each merchant first passes the UPGRADE size test."""
+    feed = tables.payment_feed(spark, data_dir, ["transaction_id", "merchant_id", *ARRIVAL])
+    return R.merchant_eligibility(first_arrivals(feed), min_merchant_tx)
+
+
 def _percentile_sql(name: str, source: str, value: str, p: float) -> str:
     """A CTE ``name`` with the contract percentile of ``value`` per merchant of ``source``."""
     return f"""
@@ -182,3 +191,23 @@ DETECT_CHILD_SQL = RULE_CTES + "\nSELECT * FROM child"
 DETECT_DEI_SQL = RULE_CTES + "\nSELECT * FROM dei"
 DETECT_ALL_SQL = RULE_CTES + \
     "\nSELECT * FROM upgrade UNION ALL SELECT * FROM child UNION ALL SELECT * FROM dei"
+
+MERCHANT_ELIGIBILITY_SQL = """
+WITH first_lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY landed_at, chunk_id, line_no) AS rn
+    FROM payment_feed) WHERE rn = 1
+),
+per_chunk AS (
+  SELECT coalesce(merchant_id, '') AS merchant_id, landed_at, chunk_id, count(*) AS n
+  FROM first_lines GROUP BY ALL
+),
+totals AS (
+  SELECT *, sum(n) OVER (PARTITION BY merchant_id ORDER BY landed_at, chunk_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_transactions
+  FROM per_chunk
+)
+SELECT merchant_id, chunk_id, landed_at, CAST(total_transactions AS BIGINT) AS total_transactions
+FROM (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY landed_at, chunk_id) AS r
+      FROM totals WHERE total_transactions > 50000) WHERE r = 1"""

@@ -27,6 +27,7 @@ LOW = {"min_merchant_tx": 2000, "min_tx": 40, "max_avg": 26, "min_female": 20}
 
 def low_sql(sql: str) -> str:
     return (sql.replace("HAVING sum(rows) > 50000", "HAVING sum(rows) > 2000")
+            .replace("total_transactions > 50000", "total_transactions > 2000")
             .replace("sum(rows) >= 80", "sum(rows) >= 40")
             .replace("sum(amount_sum) < 23 *", "sum(amount_sum) < 26 *")
             .replace("female_count > 100", "female_count > 20"))
@@ -39,6 +40,7 @@ def low_sql(sql: str) -> str:
     ("detect_upgrade", {"min_merchant_tx": 2000}),
     ("detect_child", {"min_tx": 40, "max_avg": 26}),
     ("detect_dei", {"min_female": 20}),
+    ("merchant_eligibility", {"min_merchant_tx": 2000}),
 ])
 def test_rules_fire_and_match_at_low_thresholds(spark, sf001, name, kwargs):
     fn = getattr(rules, name)

@@ -142,9 +142,12 @@ def gender_share(transactions: DataFrame) -> DataFrame:
     """Rows and share of all rows per upper-cased gender spelling."""
     counts = transactions.groupBy(F.upper("gender").alias("gender_normalized")).agg(
         F.count(F.lit(1)).alias("count"))
-    total = transactions.select(F.count(F.lit(1))).scalar()
-    return counts.select("gender_normalized", "count",
-                         rounded_percent(F.col("count"), total, "decimal(5,2)").alias("percentage"))
+    # The total is a scalar subquery bound to a column once, so it is computed once.
+    total = counts.select(F.sum("count")).scalar()
+    return (counts.withColumn("_total", total)
+            .select("gender_normalized", "count",
+                    rounded_percent(F.col("count"), F.col("_total"), "decimal(5,2)")
+                    .alias("percentage")))
 
 
 def amount_outliers(transactions: DataFrame, sigmas: float = 3, k: int = 20) -> DataFrame:

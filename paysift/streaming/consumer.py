@@ -103,12 +103,13 @@ class ChunkConsumer:
         b = int(batch_id)
         shared_dir(spark)
         s = self.state
+        earlier_parts = [n for n in store.part_numbers(spark, s.chunks) if n < b]
+        first_batch = not earlier_parts
         seen = store.read_table(spark, s.chunks, CHUNKS_SCHEMA, below=b)
         lines = batch.join(seen.select("chunk_id"), "chunk_id", "left_anti")
         positions = prefix.chunk_positions(lines)
         store.write_part(positions, s.chunks, b)
         positions = spark.read.parquet(store.part_path(s.chunks, b))
-        first_batch = seen.isEmpty()
         batch_time = F.localtimestamp()
         if positions.isEmpty():
             return

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,9 +182,17 @@ class ChunkConsumer:
             backlog = base_log.where(~F.col("uploaded_to_s3")).select(
                 *schemas.FINDING_LOG_COLUMNS, first_chunk.alias("chunk_id"), F.lit(0).alias("_group"))
             pending = backlog.unionByName(pending)
-        w = Window.partitionBy("chunk_id").orderBy("_group", "created_at", "id")
-        ranked = pending.withColumn("_rank", F.row_number().over(w) - 1).withColumn(
-            "file_no", (F.floor(F.col("_rank") / self.export_size) + 1).cast("int"))
+        # Export position within each chunk's pending set: a distributed ordinal over
+        # (chunk order, backlog first, created_at, id) minus the chunk's first ordinal,
+        # so a large backlog is never ranked in one task.
+        pending = pending.join(positions.select("chunk_id", "pos"), "chunk_id")
+        numbered = with_ordinal(pending, [F.col("pos"), F.col("_group"), F.col("created_at"),
+                                          F.col("id")], "_ord")
+        starts = numbered.groupBy("chunk_id").agg(F.min("_ord").alias("_start"))
+        ranked = (numbered.join(starts, "chunk_id")
+                  .withColumn("_rank", F.col("_ord") - F.col("_start"))
+                  .withColumn("file_no",
+                              (F.floor(F.col("_rank") / self.export_size) + 1).cast("int")))
         files = D.format_detections(ranked, keep=("chunk_id", "file_no", "_rank"))
         csv_files.write_detection_files(
             files.withColumn("file_no", F.concat_ws("_", "chunk_id", "file_no")).drop("chunk_id"),

@@ -96,7 +96,7 @@ def merchant_eligibility(spark: SparkSession, data_dir: str,
 
 
 def _percentile_sql(name: str, source: str, value: str, p: float) -> str:
-    """A CTE ``name`` with the contract percentile of ``value`` per merchant of ``source``."""
+    """A CTE ``name`` with the interpolated percentile of ``value`` per merchant of ``source``."""
     return f"""
 {name} AS (
   SELECT merchant_id,

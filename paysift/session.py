@@ -18,18 +18,21 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "paysift",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, max_partition_bytes: str = "128m",
+                  extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     UTC session time, adaptive execution with skew-join handling, and no web UI.
     ``shuffle_partitions`` should be sized to the data (about 128-256 MB of
     shuffle data per partition); adaptive execution coalesces small ones.
+    ``max_partition_bytes`` bounds the size of a file split read by one task.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

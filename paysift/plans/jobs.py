@@ -341,3 +341,119 @@ def source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
         weights = weights.select(*[F.col(h).alias(c) for c, h in zip(
             ["customer_id", "transaction_type", "weightage"], schemas.IMPORTANCE_CSV_HEADER)])
     return tx, weights
+
+
+def _prefix_sql(min_merchant_tx: int = 50000, min_tx: int = 80, max_avg: int = 23,
+                min_female: int = 100) -> str:
+    """Findings after every chunk prefix (CTE "emitted": rule, name, merchant, chunk_id)."""
+    return f"""
+WITH first_lines AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY landed_at, chunk_id, line_no) AS rn
+    FROM payment_feed) WHERE rn = 1
+),
+chunk_order AS (
+  SELECT chunk_id, row_number() OVER (ORDER BY min(landed_at), chunk_id) AS pos
+  FROM payment_feed GROUP BY chunk_id
+),
+stored AS (
+  SELECT transaction_id, {inputs.NORMALIZED_COLUMNS_SQL}, c.pos
+  FROM first_lines f JOIN chunk_order c USING (chunk_id)
+),
+{inputs.WEIGHTS_SQL},
+child_delta AS (
+  SELECT customer_name, merchant_id, pos, count(*) AS n, count(transaction_amount) AS ac,
+         coalesce(sum(transaction_amount), 0) AS s
+  FROM stored GROUP BY ALL
+),
+child_running AS (
+  SELECT customer_name, merchant_id, pos,
+         sum(n) OVER w AS n, sum(ac) OVER w AS ac, sum(s) OVER w AS s
+  FROM child_delta
+  WINDOW w AS (PARTITION BY customer_name, merchant_id ORDER BY pos
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+child_first AS (
+  SELECT 'PatId2' AS pattern_id, 'CHILD' AS action_type, customer_name, merchant_id, min(pos) AS pos
+  FROM child_running WHERE n >= {min_tx} AND ac > 0 AND s < {max_avg} * ac GROUP BY ALL
+),
+triples AS (
+  SELECT merchant_id, customer_id, gender, min(pos) AS pos FROM stored GROUP BY ALL
+),
+dei_delta AS (
+  SELECT merchant_id, pos, count(*) FILTER (WHERE upper(gender) = 'FEMALE') AS f,
+         count(*) FILTER (WHERE upper(gender) = 'MALE') AS m
+  FROM triples GROUP BY ALL
+),
+dei_running AS (
+  SELECT merchant_id, pos, sum(f) OVER w AS f, sum(m) OVER w AS m
+  FROM dei_delta
+  WINDOW w AS (PARTITION BY merchant_id ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+dei_first AS (
+  SELECT 'PatId3' AS pattern_id, 'DEI-NEEDED' AS action_type, '' AS customer_name, merchant_id,
+         min(pos) AS pos
+  FROM dei_running WHERE f > {min_female} AND m > f GROUP BY ALL
+),
+merchant_running AS (
+  SELECT merchant_id, pos, sum(count(*)) OVER (PARTITION BY merchant_id ORDER BY pos
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+  FROM stored GROUP BY merchant_id, pos
+),
+checkpoints AS (
+  SELECT merchant_id, pos AS at_pos FROM merchant_running WHERE total > {min_merchant_tx}
+),
+per_type AS (
+  SELECT c.merchant_id, c.at_pos, s.customer_id, s.customer_name, s.transaction_type,
+         count(*) AS n
+  FROM checkpoints c JOIN stored s ON s.merchant_id = c.merchant_id AND s.pos <= c.at_pos
+  GROUP BY ALL
+),
+profile AS (
+  SELECT p.merchant_id, p.at_pos, p.customer_id, p.customer_name, sum(p.n) AS total_transactions,
+         CAST(sum(coalesce(CAST(w.weightage * 100 AS BIGINT), 0)) AS DOUBLE)
+           / CAST(count(*) * 100 AS DOUBLE) AS avg_weightage
+  FROM per_type p LEFT JOIN weights w
+    ON p.customer_id = w.customer_id AND p.transaction_type = w.transaction_type
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY merchant_id, at_pos ORDER BY total_transactions) - 1 AS rt,
+         row_number() OVER (PARTITION BY merchant_id, at_pos ORDER BY avg_weightage) - 1 AS rw,
+         count(*) OVER (PARTITION BY merchant_id, at_pos) AS k
+  FROM profile
+),
+cut AS (
+  SELECT merchant_id, at_pos,
+         max(CASE WHEN rt = floor(0.9 * (k - 1)) THEN CAST(total_transactions AS DOUBLE) END) AS t0,
+         max(CASE WHEN rt = floor(0.9 * (k - 1)) + 1 THEN CAST(total_transactions AS DOUBLE) END) AS t1,
+         max(CASE WHEN rw = floor(0.1 * (k - 1)) THEN avg_weightage END) AS w0,
+         max(CASE WHEN rw = floor(0.1 * (k - 1)) + 1 THEN avg_weightage END) AS w1,
+         max(CAST(0.9 * (k - 1) - floor(0.9 * (k - 1)) AS DOUBLE)) AS ft,
+         max(CAST(0.1 * (k - 1) - floor(0.1 * (k - 1)) AS DOUBLE)) AS fw
+  FROM ranked GROUP BY ALL
+),
+upgrade_first AS (
+  SELECT 'PatId1' AS pattern_id, 'UPGRADE' AS action_type, p.customer_name, p.merchant_id,
+         min(p.at_pos) AS pos
+  FROM profile p JOIN cut c USING (merchant_id, at_pos)
+  WHERE p.total_transactions >= CASE WHEN c.t1 IS NULL THEN c.t0 ELSE c.t0 + c.ft * (c.t1 - c.t0) END
+    AND p.avg_weightage <= CASE WHEN c.w1 IS NULL THEN c.w0 ELSE c.w0 + c.fw * (c.w1 - c.w0) END
+  GROUP BY ALL
+),
+hits AS (
+  SELECT * FROM upgrade_first UNION ALL SELECT * FROM child_first UNION ALL SELECT * FROM dei_first
+),
+emitted AS (
+  SELECT h.pattern_id, h.action_type, h.customer_name, h.merchant_id, c.chunk_id
+  FROM hits h JOIN chunk_order c USING (pos)
+  WHERE NOT EXISTS (
+    SELECT 1 FROM finding_log d WHERE d.pattern_id = h.pattern_id AND d.merchant_id = h.merchant_id
+      AND (h.pattern_id = 'PatId3' OR d.customer_name = h.customer_name))
+)"""
+
+
+# New findings per chunk and rule when the rules run after every chunk prefix.
+FINDINGS_PER_CHUNK_SQL = _prefix_sql() + """
+SELECT chunk_id, pattern_id, count(*) AS new_findings FROM emitted GROUP BY ALL"""

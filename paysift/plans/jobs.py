@@ -343,7 +343,7 @@ def source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return tx, weights
 
 
-def _prefix_sql(min_merchant_tx: int = 50000, min_tx: int = 80, max_avg: int = 23,
+def prefix_findings_sql(min_merchant_tx: int = 50000, min_tx: int = 80, max_avg: int = 23,
                 min_female: int = 100) -> str:
     """Findings after every chunk prefix (CTE "emitted": rule, name, merchant, chunk_id)."""
     return f"""
@@ -455,5 +455,5 @@ emitted AS (
 
 
 # New findings per chunk and rule when the rules run after every chunk prefix.
-FINDINGS_PER_CHUNK_SQL = _prefix_sql() + """
+FINDINGS_PER_CHUNK_SQL = prefix_findings_sql() + """
 SELECT chunk_id, pattern_id, count(*) AS new_findings FROM emitted GROUP BY ALL"""

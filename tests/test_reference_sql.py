@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paysift.plans import feed_checks, jobs, log_reports, reports, rules
-from paysift.plans.jobs import _prefix_sql
+from paysift.plans.jobs import prefix_findings_sql
 from tests.conftest import assert_same
 
 MODULES = [rules, reports, feed_checks, log_reports, jobs]
@@ -65,7 +65,7 @@ def test_low_ticket_and_gender_gap_nonempty(spark, sf001):
 def test_findings_after_every_chunk_match_sql_when_all_rules_fire(spark, sf0001):
     params = {"min_merchant_tx": 300, "min_tx": 8, "max_avg": 26, "min_female": 5}
     got = jobs.findings_per_chunk(spark, sf0001, rule_params=params)
-    sql = _prefix_sql(**params) + """
+    sql = prefix_findings_sql(**params) + """
 SELECT chunk_id, pattern_id, count(*) AS new_findings FROM emitted GROUP BY ALL"""
     assert assert_same(got, sql, sf0001) > 0
     assert {r[0] for r in got.select("pattern_id").distinct().collect()} == {

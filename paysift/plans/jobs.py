@@ -457,3 +457,18 @@ emitted AS (
 # New findings per chunk and rule when the rules run after every chunk prefix.
 FINDINGS_PER_CHUNK_SQL = prefix_findings_sql() + """
 SELECT chunk_id, pattern_id, count(*) AS new_findings FROM emitted GROUP BY ALL"""
+
+# Ids first landed at or after the cut, with their earliest line after it.
+TRANSACTIONS_INSERT_IGNORE_SQL = f"""
+WITH incoming AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                 ORDER BY landed_at, chunk_id, line_no) AS rn
+    FROM payment_feed WHERE landed_at >= TIMESTAMP '2024-07-01 00:00:00') WHERE rn = 1
+)
+SELECT transaction_id, {inputs.NORMALIZED_COLUMNS_SQL},
+       (SELECT max(landed_at) FROM payment_feed) AS processed_at
+FROM incoming i
+WHERE NOT EXISTS (SELECT 1 FROM payment_feed p
+                  WHERE p.landed_at < TIMESTAMP '2024-07-01 00:00:00'
+                    AND p.transaction_id = i.transaction_id)"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysift import schemas
 from paysift.functions.ordinals import running_total
@@ -21,6 +22,7 @@ from paysift.plans import inputs
 from paysift.plans.rules import RULE_CTES
 from paysift.session import new_run_dir
 from paysift.sources import csv_files, store, tables
+from paysift.streaming.consumer import ChunkConsumer, ConsumerState
 
 # ---------------------------------------------------------------- ingest
 
@@ -134,8 +136,7 @@ def export_pending(spark: SparkSession, log: DataFrame, out_dir: str, state_dir:
     return plan.drop("_rank")
 
 
-def _ids_schema():
-    from pyspark.sql import types as T
+def _ids_schema() -> T.StructType:
     return T.StructType([T.StructField("id", T.LongType())])
 
 
@@ -314,7 +315,6 @@ def findings_per_chunk(spark: SparkSession, data_dir: str, work_dir: str | None
     the same per-chunk evaluation the stream uses, so the counts sum to the
     stream's findings.
     """
-    from paysift.streaming.consumer import ChunkConsumer, ConsumerState
     root = work_dir or new_run_dir(spark, "prefix")
     state = ConsumerState(root)
     consumer = ChunkConsumer(state, weights=inputs.weights(spark, data_dir),

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paysift.session import list_subfolders
+from paysift.session import list_subfolders, path_exists
 
 PART = "part"
 
 
 def part_numbers(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the complete parts of a table (those with a success marker)."""
-    from paysift.session import path_exists
     out = []
     for name in list_subfolders(spark, path):
         if name.startswith(f"{PART}=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):

@@ -201,7 +201,7 @@ class ChunkConsumer:
 
 
 def run_consumer(spark: SparkSession, landing_dir: str, consumer: ChunkConsumer,
-                 files_per_batch: int = 100, file_format: str = "parquet") -> None:
+                 files_per_batch: int = 256, file_format: str = "parquet") -> None:
     """Process every chunk file landed so far, then stop (restartable from the checkpoint).
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.functions.ordinals import with_ordinal
+from paysift.functions.ordinals import running_total, with_ordinal
 from paysift.functions.parsing import parse_amount, parse_event_time, parse_weight
 from paysift.functions.stats import interpolated_percentiles, rounded_percent
 from paysift.operators import findings as D
@@ -205,13 +205,25 @@ def test_duplicate_ids_count_distinct_lines(spark):
     assert got == {"T2": 2}
 
 
-def test_ordinal_is_dense_and_ordered(spark):
+@pytest.mark.parametrize("small_input_rows", [0, 10000])
+def test_ordinal_is_dense_and_ordered(spark, small_input_rows):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k"))
-    out = with_ordinal(df, [F.col("k")], "o", num_partitions=7).orderBy("o").collect()
+    out = with_ordinal(df, [F.col("k")], "o", num_partitions=7,
+                       small_input_rows=small_input_rows).orderBy("o").collect()
     assert [r["o"] for r in out] == list(range(1000))
     assert [r["k"] for r in out] == list(range(1000))
 
 
+def test_running_total_matches_prefix_sums(spark):
+    df = spark.range(0, 500).select((F.col("id") * 37 % 500).alias("k"),
+                                    (F.col("id") % 7 + 1).alias("n"))
+    out = running_total(df, [F.col("k")], "n", "before", num_partitions=5).orderBy("k").collect()
+    acc = 0
+    for r in out:
+        assert r["before"] == acc
+        acc += r["n"]
+
+
 def test_summary_merge_is_additive(spark):
     a = tx_rows(spark, [("c", "A", "Male", "M", "POS", 1), ("c", "A", "Male", "M", "POS", None)])
     b = tx_rows(spark, [("c", "A", "Male", "M", "POS", 2), ("d", "B", "Male", "M", "ATM", 3)])

@@ -75,3 +75,34 @@ def running_total(df: DataFrame, order: list[Column | str], value: str, name: st
             .join(F.broadcast(offsets), "_part")
             .withColumn(name, (F.col("_off") + F.col("_in")).cast("long"))
             .drop("_part", "_in", "_off"))
+
+
+def with_previous(df: DataFrame, keys: list[str], order: list[str], value: str, name: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row with the same ``keys`` in ``order``.
+
+    Rows are range-partitioned on (keys, order), so a key with many rows is
+    split over several partitions instead of being sorted in one task, and
+    checkpointed so the layout is fixed. Within a partition ``lag`` finds the
+    previous row. A key's rows are contiguous across partitions, so the first
+    row of a key in a partition takes the last row of the partition before,
+    read from a table of one row per partition, when its keys match.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ranged = (df.repartitionByRange(n, *keys, *order)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
+    within = Window.partitionBy("_part", *keys).orderBy(*order)
+    local = (ranged.withColumn(name, F.lag(value).over(within))
+             .withColumn("_first", F.row_number().over(within) == 1))
+    newest = Window.partitionBy("_part").orderBy(*[F.col(c).desc() for c in [*keys, *order]])
+    boundary = (ranged.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+                .select((F.col("_part") + 1).alias("_part"),
+                        *[F.col(k).alias(f"_b_{k}") for k in keys], F.col(value).alias("_b_value")))
+    joined = local.join(F.broadcast(boundary), "_part", "left")
+    same_key = F.col("_first")
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_b_{k}"))
+    return (joined.withColumn(name, F.when(same_key, F.col("_b_value")).otherwise(F.col(name)))
+            .drop("_part", "_first", "_b_value", *[f"_b_{k}" for k in keys]))

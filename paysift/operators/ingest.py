@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
+from paysift.functions.ordinals import with_previous
 from paysift.functions.parsing import parse_amount, parse_event_time, parse_weight, text_or_empty
 from paysift.sources.tables import require_columns
 
@@ -88,18 +89,46 @@ def weight_snapshot(importance: DataFrame) -> DataFrame:
     """
     require_columns(importance, ["customer_id", "transaction_type", "weightage", "load_no", "line_no"],
                     "importance feed")
-    valid = (importance
-             .select(F.col("customer_id"),
-                     text_or_empty("transaction_type").alias("transaction_type"),
-                     parse_weight("weightage").alias("weightage"),
-                     "load_no", "line_no")
-             .where(F.col("weightage").isNotNull()))
+    valid = valid_weight_lines(importance)
     w = Window.partitionBy("customer_id", "transaction_type").orderBy(
         F.col("load_no").desc(), F.col("line_no").desc())
     return (valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select("customer_id", "transaction_type", "weightage"))
 
 
+def valid_weight_lines(importance: DataFrame) -> DataFrame:
+    """Weight lines with a valid weight, keyed by exact customer id and type ('' for null)."""
+    return (importance
+            .select(F.col("customer_id"),
+                    text_or_empty("transaction_type").alias("transaction_type"),
+                    parse_weight("weightage").alias("weightage"),
+                    "load_no", "line_no")
+            .where(F.col("weightage").isNotNull()))
+
+
+def weight_changes(importance: DataFrame) -> DataFrame:
+    """Per weight key: valid lines, loads sending it, changes between consecutive lines,
+    first and current weight and the net change.
+
+    A change is a valid line whose weight differs from the key's previous
+    valid line in (load_no, line_no) order. The previous line comes from a
+    distributed lag, so a key sent very often is not sorted in one task.
+    """
+    keys = ["customer_id", "transaction_type"]
+    lines = with_previous(valid_weight_lines(importance), keys, ["load_no", "line_no"],
+                          "weightage", "previous")
+    per_key = lines.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("valid_lines"),
+        F.count_distinct("load_no").alias("loads"),
+        F.count_if(F.col("previous").isNotNull() & (F.col("weightage") != F.col("previous")))
+        .alias("changes"),
+        F.max(F.when(F.col("previous").isNull(), F.col("weightage"))).alias("first_weight"))
+    current = weight_snapshot(importance).withColumnRenamed("weightage", "current_weight")
+    return per_key.join(current, keys).select(
+        *keys, "valid_lines", "loads", "changes", "first_weight", "current_weight",
+        (F.col("current_weight") - F.col("first_weight")).cast("decimal(6,2)").alias("net_change"))
+
+
 def line_flags(feed: DataFrame) -> DataFrame:
     """The four validation flags of each feed line (copies not yet removed)."""
     def missing(c: str) -> Column:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import reports as P
+from paysift.operators.ingest import weight_changes as weight_audit
 from paysift.operators import rules as R
 from paysift.plans import inputs
 from paysift.plans.inputs import STORED_SQL, WEIGHTS_SQL
 from paysift.plans.rules import RULE_CTES
+from paysift.sources import tables
 
 
 def merchant_summary(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -95,6 +97,11 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.customer_report(inputs.stored(spark, data_dir), inputs.weights(spark, data_dir))
 
 
+def weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the weight loads per customer and transaction type."""
+    return weight_audit(tables.importance_feed(spark, data_dir))
+
+
 MEAN = "CAST(sum(transaction_amount) * 100 AS DOUBLE) / CAST(count(transaction_amount) * 100 AS DOUBLE)"
 
 MERCHANT_SUMMARY_SQL = STORED_SQL + f"""
@@ -220,3 +227,20 @@ SELECT customer_id, count(DISTINCT customer_name) AS name_variants, count(*) AS
          AS weighted_types,
        min(transaction_date) AS first_date, max(transaction_date) AS last_date
 FROM stored s GROUP BY customer_id"""
+
+WEIGHT_CHANGES_SQL = "WITH " + WEIGHTS_SQL + """,
+ordered AS (
+  SELECT *, lag(weightage) OVER (PARTITION BY customer_id, transaction_type
+                                 ORDER BY load_no, line_no) AS previous
+  FROM weight_lines WHERE weightage IS NOT NULL
+)
+SELECT o.customer_id, o.transaction_type, count(*) AS valid_lines,
+       count(DISTINCT load_no) AS loads,
+       count(*) FILTER (WHERE previous IS NOT NULL AND o.weightage <> previous) AS changes,
+       max(CASE WHEN previous IS NULL THEN o.weightage END) AS first_weight,
+       max(w.weightage) AS current_weight,
+       CAST(max(w.weightage) - max(CASE WHEN previous IS NULL THEN o.weightage END) AS DECIMAL(6,2))
+         AS net_change
+FROM ordered o JOIN weights w
+  ON o.customer_id = w.customer_id AND o.transaction_type = w.transaction_type
+GROUP BY o.customer_id, o.transaction_type"""

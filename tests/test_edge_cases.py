@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.functions.ordinals import running_total, with_ordinal
+from paysift.functions.ordinals import running_total, with_ordinal, with_previous
 from paysift.functions.parsing import parse_amount, parse_event_time, parse_weight
 from paysift.functions.stats import interpolated_percentiles, rounded_percent
 from paysift.operators import findings as D
@@ -253,3 +253,28 @@ def test_repeated_findings(spark):
     ], schemas.FINDING_LOG_SCHEMA)
     got = {r["id"]: r["first_id"] for r in D.repeated_findings(log).collect()}
     assert got == {2: 1, 4: 3}
+
+
+def test_previous_value_across_partitions(spark):
+    # One key holds most rows, so it spans several range partitions.
+    rows = [("hot", i, i % 5) for i in range(300)] + [("cold", i, i) for i in range(20)] \
+        + [(None, 1, 7), (None, 2, 8)]
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    out = with_previous(df, ["k"], ["o"], "v", "prev", num_partitions=6).collect()
+    got = {(r["k"], r["o"]): r["prev"] for r in out}
+    for k, o, _ in rows:
+        earlier = [v for k2, o2, v in rows if k2 == k and o2 == o - 1]
+        assert got[(k, o)] == (earlier[0] if earlier else None)
+
+
+def test_weight_changes_counts_consecutive_differences(spark):
+    imp = spark.createDataFrame(
+        [("C1", "POS", "1.00", 1, 1), ("C1", "POS", "1.00", 1, 5), ("C1", "POS", "2.00", 2, 1),
+         ("C1", "POS", "bad", 2, 2), ("C1", "POS", "1.00", 3, 1), ("C2", "ATM", "4", 1, 2)],
+        "customer_id string, transaction_type string, weightage string, load_no int, line_no long")
+    got = {r["customer_id"]: r for r in I.weight_changes(imp).collect()}
+    c1 = got["C1"]
+    assert (c1["valid_lines"], c1["loads"], c1["changes"]) == (4, 3, 2)
+    assert (str(c1["first_weight"]), str(c1["current_weight"]), str(c1["net_change"])) == \
+        ("1.00", "1.00", "0.00")
+    assert got["C2"]["changes"] == 0

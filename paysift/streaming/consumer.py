@@ -6,8 +6,9 @@ first, a bounded number of files per micro-batch. Each micro-batch runs one
 
 1. drops chunks already processed (a chunk read again changes nothing);
 2. stores transaction ids not stored yet, the first arrival winning (ingest);
-3. merges the new rows into the customer-merchant summary and writes a new
-   version of it (summary);
+3. writes the summary of the new rows as a delta of the customer-merchant
+   summary, and every ``summary_compact_every`` batches a compacted full
+   version, so a batch writes in proportion to its own size (summary);
 4. finds, for every rule, the first chunk of the batch after which a finding
    holds, drops findings already logged or emitted, numbers and appends
    them to the finding log (detect);
@@ -70,7 +71,8 @@ class ConsumerState:
     root: str
 
     def __getattr__(self, name: str) -> str:
-        if name in {"chunks", "transactions", "summary", "hits", "findings", "exported",
+        if name in {"chunks", "transactions", "summary", "summary_delta", "hits", "findings",
+                    "exported",
                     "quality", "lines", "histogram"}:
             return f"{self.root}/{name}"
         raise AttributeError(name)
@@ -94,6 +96,7 @@ class ChunkConsumer:
     export_size: int = 50
     start_utc: str | None = None
     rule_params: dict = field(default_factory=dict)
+    summary_compact_every: int = 8
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # The batch is read straight from its files each time a step needs it:
@@ -141,10 +144,11 @@ class ChunkConsumer:
         if not self.stages & {"summary", "detect", "export"}:
             return
 
-        earlier = [n for n in store.part_numbers(spark, s.summary) if n < b]
-        prev = (spark.read.parquet(store.part_path(s.summary, earlier[-1])) if earlier
-                else spark.createDataFrame([], SUMMARY_SCHEMA))
-        store.write_part(merge_summaries(prev, customer_merchant_summary(new_rows)), s.summary, b)
+        prev, base_no = summary_as_of(spark, s, b)
+        store.write_part(customer_merchant_summary(new_rows), s.summary_delta, b)
+        if base_no is None or b - base_no >= self.summary_compact_every:
+            delta = spark.read.parquet(store.part_path(s.summary_delta, b))
+            store.write_part(merge_summaries(prev, delta), s.summary, b)
         if not self.stages & {"detect", "export"}:
             return
 
@@ -200,6 +204,26 @@ class ChunkConsumer:
         store.write_part(ranked.select("id", "chunk_id", "file_no"), s.exported, b)
 
 
+def summary_as_of(spark: SparkSession, state: ConsumerState,
+                  below: int | None = None) -> tuple[DataFrame, int | None]:
+    """The summary as of the batches before ``below`` (all batches when None).
+
+    It is the newest compacted version plus the deltas of later batches, left
+    unmerged: every reader sums the measures again, so keys may repeat. Also
+    returns the batch number of that compacted version (None when there is none).
+    """
+    bases = [n for n in store.part_numbers(spark, state.summary) if below is None or n < below]
+    base_no = bases[-1] if bases else None
+    parts = [spark.read.parquet(store.part_path(state.summary, base_no))] if bases else []
+    deltas = [n for n in store.part_numbers(spark, state.summary_delta)
+              if (below is None or n < below) and (base_no is None or n > base_no)]
+    parts += [spark.read.parquet(store.part_path(state.summary_delta, n)) for n in deltas]
+    out = spark.createDataFrame([], SUMMARY_SCHEMA)
+    for part in parts:
+        out = out.unionByName(part.select(*SUMMARY_SCHEMA.fieldNames()))
+    return out, base_no
+
+
 def run_consumer(spark: SparkSession, landing_dir: str, consumer: ChunkConsumer,
                  files_per_batch: int = 256, file_format: str = "parquet") -> None:
     """Process every chunk file landed so far, then stop (restartable from the checkpoint).

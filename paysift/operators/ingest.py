@@ -75,8 +75,9 @@ def new_transactions(existing: DataFrame, incoming_feed: DataFrame, now=None) ->
     never shuffled.
     """
     incoming = stored_transactions(incoming_feed, now)
+    # The raw id column is enough for the lookup; no second deduplication.
     already = existing.select("transaction_id").join(
-        incoming.select("transaction_id"), "transaction_id", "left_semi")
+        incoming_feed.select("transaction_id"), "transaction_id", "left_semi")
     return incoming.join(already, "transaction_id", "left_anti")
 
 

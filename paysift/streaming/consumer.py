@@ -129,7 +129,7 @@ class ChunkConsumer:
         stored = store.read_table(spark, s.transactions, STORED_SCHEMA, below=b)
         firsts = first_arrivals(lines.select(*schemas.FEED_SOURCE_COLUMNS, "chunk_id", "line_no",
                                              "landed_at"))
-        known = stored.select("transaction_id").join(firsts.select("transaction_id"),
+        known = stored.select("transaction_id").join(lines.select("transaction_id"),
                                                      "transaction_id", "left_semi")
         fresh = (normalize_transactions(firsts.join(known, "transaction_id", "left_anti"), batch_time)
                  .join(positions.select("chunk_id", "pos"), "chunk_id")

@@ -1,0 +1 @@
+"""Column expressions and helpers: parsing, exact statistics and distributed ordinals."""

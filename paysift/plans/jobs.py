@@ -20,7 +20,7 @@ from paysift.operators import rules as R
 from paysift.operators.ingest import new_transactions, weight_snapshot
 from paysift.plans import inputs
 from paysift.plans.rules import RULE_CTES
-from paysift.session import new_run_dir
+from paysift.session import new_run_dir, path_exists
 from paysift.sources import csv_files, store, tables
 from paysift.streaming.consumer import ChunkConsumer, ConsumerState
 
@@ -472,3 +472,56 @@ FROM incoming i
 WHERE NOT EXISTS (SELECT 1 FROM payment_feed p
                   WHERE p.landed_at < TIMESTAMP '2024-07-01 00:00:00'
                     AND p.transaction_id = i.transaction_id)"""
+
+
+def _parts_with_run(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of every complete part of a table, with the part number as ``run``."""
+    out = spark.createDataFrame([], T.StructType(list(schema.fields)
+                                                 + [T.StructField("run", T.IntegerType())]))
+    for n in store.part_numbers(spark, path):
+        part = spark.read.schema(schema).parquet(store.part_path(path, n))
+        out = out.unionByName(part.withColumn("run", F.lit(n)))
+    return out
+
+
+def audit_export(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile an export folder: per run and file, planned, written and marked rows.
+
+    ``root`` is the work folder of ``detection_export_run``. Files are read
+    back from storage, so a file lost or cut short after a stop shows as a
+    difference between ``planned`` and ``in_file``.
+    """
+    ids = T.StructType([T.StructField("id", T.LongType())])
+    planned = _parts_with_run(spark, f"{root}/state/plans",
+                              T.StructType(ids.fields + [T.StructField("file_no", T.IntegerType())]))
+    marked = _parts_with_run(spark, f"{root}/state/exported", ids)
+    if path_exists(spark, f"{root}/files"):
+        files = (spark.read.options(**csv_files.CSV_READ_OPTIONS).csv(f"{root}/files")
+                 .groupBy("run", "file_no").agg(F.count(F.lit(1)).alias("in_file")))
+    else:
+        files = spark.createDataFrame([], "run int, file_no int, in_file long")
+    per_file = planned.groupBy("run", "file_no").agg(F.count(F.lit(1)).alias("planned"))
+    marks = (planned.join(marked, ["run", "id"], "left_semi")
+             .groupBy("run", "file_no").agg(F.count(F.lit(1)).alias("marked")))
+    return (per_file.join(files, ["run", "file_no"], "full").join(marks, ["run", "file_no"], "left")
+            .select(F.col("run").cast("int").alias("run"), F.col("file_no").cast("int").alias("file_no"),
+                    F.coalesce("planned", F.lit(0)).cast("long").alias("planned"),
+                    F.coalesce("in_file", F.lit(0)).cast("long").alias("in_file"),
+                    F.coalesce("marked", F.lit(0)).cast("long").alias("marked")))
+
+
+def export_audit(spark: SparkSession, data_dir: str, size: int = 50,
+                 work_dir: str | None = None) -> DataFrame:
+    """Export the unexported findings, then reconcile the export per file."""
+    root = work_dir or new_run_dir(spark, "export")
+    detection_export_run(spark, data_dir, size, root).count()
+    return audit_export(spark, root)
+
+
+# After one export run: one file per 50 pending findings, all written and marked.
+EXPORT_AUDIT_SQL = """
+SELECT 0 AS run, CAST((rank - 1) // 50 + 1 AS INTEGER) AS file_no, count(*) AS planned,
+       count(*) AS in_file, count(*) AS marked
+FROM (SELECT row_number() OVER (ORDER BY created_at, id) AS rank
+      FROM finding_log WHERE NOT uploaded_to_s3)
+GROUP BY 2"""

@@ -104,3 +104,19 @@ def test_missing_weights_file_is_skipped(spark, sf0001):
         .write.option("header", "true").csv(f"{folder}/TRANSACTIONS.csv")
     tx, weights = jobs.source_files(spark, folder)
     assert weights is None and tx.count() == feed.count()
+
+
+def test_export_audit_shows_unfinished_then_reconciled(spark, sf001):
+    root = fresh_dir()
+    log = spark.read.parquet(f"{sf001}/finding_log.parquet")
+    pending = log.where(~F.col("uploaded_to_s3")).count()
+    from paysift.operators.findings import export_batches
+    # A run stopped after recording its plan: nothing written or marked yet.
+    store.write_part(export_batches(log.where(~F.col("uploaded_to_s3")), 10), f"{root}/state/plans", 0)
+    before = jobs.audit_export(spark, root).collect()
+    assert sum(r["planned"] for r in before) == pending
+    assert all(r["in_file"] == 0 and r["marked"] == 0 for r in before)
+    jobs.export_pending(spark, log, f"{root}/files", f"{root}/state", 10)
+    after = jobs.audit_export(spark, root).collect()
+    assert after and all(r["planned"] == r["in_file"] == r["marked"] > 0 for r in after)
+    assert sum(r["planned"] for r in after) == pending

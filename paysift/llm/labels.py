@@ -8,6 +8,7 @@ The features of the sample meet in one task, which trains the model.
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -46,17 +47,11 @@ def _extract(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[
 
 def _train(batches: Iterator[pa.RecordBatch], fit: Callable[[np.ndarray, list[bytes]], object]) -> Iterator[pa.RecordBatch]:
     rows = sorted(((y, x) for b in batches for y, x in zip(b.column(0).to_pylist(), b.column(1).to_pylist())),
-                  key=lambda row: (hash_bytes(row[1]), row))
+                  key=lambda row: (zlib.crc32(row[1]), row))  # an order that depends on neither tasks nor labels
     model = fit(np.array([y for y, _ in rows], np.int64), [x for _, x in rows])
     yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(model)], pa.binary())})
 
 
-def hash_bytes(data: bytes) -> int:
-    """A fixed hash, to put rows in an order that depends on neither tasks nor labels."""
-    values = np.frombuffer(data.ljust(-(-len(data) // 4) * 4, b"\0"), np.uint32).astype(np.uint64)
-    return int((values * np.arange(1, 2 * len(values), 2, dtype=np.uint64)).sum() * np.uint64(0x9E3779B97F4A7C15))
-
-
 def train(docs: DataFrame, sample: DataFrame, features: Features, fit: Callable) -> object:
     """The model that ``fit`` makes of the features of the sampled documents.
 

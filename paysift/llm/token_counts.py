@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.pieces import WITH_SPACES, PieceCache
+from paysift.llm.pieces import WITH_SPACES, PieceCache, worker_cache
 from paysift.llm.tables import add_columns
 from paysift.llm.words import text_blocks
 
@@ -48,12 +48,12 @@ def frequent_pieces(texts: DataFrame) -> list[str]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], path: str, frequent: dict[str, int]) -> Iterator[list[pa.Array]]:
-    cache = PieceCache(path, WITH_SPACES, len, frequent)
+    cache = worker_cache(path, WITH_SPACES, len)
+    cache.known.update(frequent)
     for batch in batches:
         texts, counts = batch.column("text"), []
         for first, last in text_blocks(texts):
-            block = texts.slice(first, last - first).fill_null("").to_pylist()
-            counts += [sum(lengths) for lengths in cache.look_up(block)]
+            counts += [sum(lengths) for lengths in cache.look_up(texts.slice(first, last - first))]
         yield [pc.binary_length(texts).fill_null(0).cast(pa.int64()), pa.array(counts, pa.int64())]
 
 

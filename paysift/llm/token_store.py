@@ -15,6 +15,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,10 +25,11 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Encoding
 
 from paysift.llm import elias_fano
 from paysift.llm.elias_fano import EliasFano
-from paysift.llm.pieces import WITHOUT_SPACES, PieceCache, load_tokenizer
+from paysift.llm.pieces import WITHOUT_SPACES, load_tokenizer, worker_cache
 from paysift.llm.tables import stored
 from paysift.llm.words import text_blocks
 from paysift.session import new_run_dir
@@ -69,11 +71,18 @@ class TokenFile:
         return self.ids[self.bounds[i]:self.bounds[i + 1]]
 
 
+def _two_bytes(encoded: Encoding) -> bytes:
+    return array("H", encoded.ids).tobytes()
+
+
+def _four_bytes(encoded: Encoding) -> bytes:
+    return array("I", encoded.ids).tobytes()
+
+
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: int,
            folder: str) -> Iterator[pa.RecordBatch]:
-    kind = f"<u{width}"
-    cache = PieceCache(tokenizer, WITHOUT_SPACES, lambda x: np.array(x.ids, kind).tobytes())
-    end = np.array([end_id], kind).tobytes()
+    cache = worker_cache(tokenizer, WITHOUT_SPACES, _two_bytes if width == 2 else _four_bytes, fold=True)
+    end = end_id.to_bytes(width, "little")
     part, place = TaskContext.get().partitionId(), 0
     system, root = _open(folder)
     system.create_dir(root, recursive=True)
@@ -92,8 +101,7 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width
     for batch in batches:
         texts, batch_ids = batch.column(1), batch.column(0).to_pylist()
         for first, last in text_blocks(texts):
-            block = texts.slice(first, last - first).fill_null("").to_pylist()
-            for doc_id, pieces in zip(batch_ids[first:last], cache.look_up(block)):
+            for doc_id, pieces in zip(batch_ids[first:last], cache.look_up(texts.slice(first, last - first))):
                 doc_ids.append(doc_id)
                 ids.append(b"".join(pieces) + end)
                 size += len(ids[-1])
@@ -107,6 +115,8 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str | None = None) -> DataFrame:
     """Write the token ids of ``docs`` (doc_id, text) and return the table of files.
 
+    ``tokenizer`` is the path, readable on every machine, of a file whose
+    vocabulary has neither upper case nor white space.
     Columns: path, n_docs, n_ids and start, the ids in all files before. Files
     go to ``folder``, by default a new one under the shared folder. Rows
     without doc_id come first. A null text has the end id alone. Rows with one

@@ -9,8 +9,10 @@ values, so the neighbours searched there agree to a greater depth.
 
 Candidates are confirmed on the full shingle sets, and documents that links
 join, directly or through others, form a group. Equal sets are one node from
-the start, so copies cost no comparisons, and a link that would join two sets
-of the same group is not confirmed again.
+the start, so copies cost no comparisons. Groups are found in two passes: first
+each set meets its closest neighbours; then sets in crowded regions meet up to
+``neighbours`` others on either side, but only of other groups, since more links
+within a group change nothing. So a large group needs no more links than sets.
 
 A pair of sets with similarity 0.8 is missed by all orders with a chance of
 1 in 38,000. In a region of more than ``neighbours`` sets that share a prefix,
@@ -35,12 +37,13 @@ ORDERS = 20  #: sorted orders of the forest
 DEPTH = 4  #: signature values that candidates share at least
 DEEPER = 4  #: further values that sort sets within a region
 SKETCH = 64  #: signature values kept as one byte each, to rule out poor candidates
-SLACK = 0.2  #: how far below the threshold (4 standard deviations) a sketch may estimate
+DEVIATIONS = 4.0  #: how far below the threshold a sketch may estimate, in standard deviations
+NEAR = 2  #: entries apart that are compared before any groups are known
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                    ("shingles", pa.binary()), ("signature", pa.binary())])
 _ENTRIES = pa.schema([("region", pa.int64()), ("deeper", pa.binary()), ("node", pa.int64()),
-                      ("sketch", pa.binary())])
+                      ("root", pa.int64()), ("sketch", pa.binary())])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -89,14 +92,14 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
              pa.array(sets, pa.binary()), pa.array(signatures, pa.binary())], schema=_SETS)
 
 
-def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per set and order: region (order and shared prefix), deeper values, sketch."""
+def _forest(batches: Iterator[pa.RecordBatch], sketch_values: int) -> Iterator[pa.RecordBatch]:
+    """One entry per set and order: region (order and shared prefix), deeper values, group, sketch."""
     for batch in batches:
         n = len(batch)
         if not n:
             continue
         values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(n, ORDERS, -1)
-        sketch = pa.array([row.tobytes() for row in values.reshape(n, -1)[:, :SKETCH].astype(np.uint8)], pa.binary())
+        sketch = pa.array([row.tobytes() for row in values.reshape(n, -1)[:, :sketch_values].astype(np.uint8)], pa.binary())
         for order in range(ORDERS):
             region = np.full(n, order + 1, np.uint64)
             for k in range(DEPTH):
@@ -104,25 +107,35 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             deeper = values[:, order, DEPTH:].astype(">u2")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(region.view(np.int64)), pa.array([row.tobytes() for row in deeper], pa.binary()),
-                 batch.column(0), sketch], schema=_ENTRIES)
+                 batch.column(0), batch.column(2), sketch], schema=_ENTRIES)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets at most ``neighbours`` entries apart in one region, if their sketches agree enough."""
+    """Pairs of sets of different groups, at most ``neighbours`` entries apart in one region.
+
+    Their sketches must agree by ``least``. A set that has entries of its region
+    further away is returned as crowded, without a partner.
+    """
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([held, table]) if held is not None else table
         fresh = len(table) - len(batch)
-        held = table.slice(max(0, len(table) - neighbours)).combine_chunks()
-        region = table["region"].to_numpy()
-        node = table["node"].to_numpy()
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), SKETCH)
-        for apart in range(1, min(neighbours, len(table) - 1) + 1):
+        held = table.slice(max(0, len(table) - neighbours - 1)).combine_chunks()
+        region, node, root = (table[c].to_numpy() for c in ("region", "node", "root"))
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
+        for apart in range(1, min(neighbours + 1, len(table) - 1) + 1):
             later = np.arange(max(apart, fresh), len(table))
             later = later[region[later] == region[later - apart]]
             if not len(later):
                 break
+            if apart > neighbours:
+                crowded = np.unique(node[np.concatenate([later, later - apart])])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(crowded), pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.float64())],
+                    names=["a", "b", "alike"])
+                break
+            later = later[root[later] != root[later - apart]]
             alike = (sketch[later] == sketch[later - apart]).mean(axis=1)
             keep = alike >= least
             a, b = node[later[keep]], node[later[keep] - apart]
@@ -164,33 +177,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     nodes = stored(sets.where("node is not null").groupBy("node")
                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-sets")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["region", "deeper", "node"]
-    pairs = stored(nodes.select("node", "signature")
-                   .mapInArrow(_forest, "region long, deeper binary, node long, sketch binary")
-                   .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                   .mapInArrow(partial(_neighbours, neighbours=neighbours, least=percent / 100 - SLACK),
-                               "a long, b long, alike double")
-                   .groupBy("a", "b").agg(F.max("alike").alias("alike")), "candidate-pairs")
-    # The full sets of the candidates alone, one row of each.
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(wanted, "node").select("node", F.coalesce("doc_id", F.lit(0)).alias("holder"))
-    own = stored(sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder"), "shingles")
-                 .join(wanted, ["node", "holder"]).select("node", "shingles").dropDuplicates(["node"]),
-                 "candidate-sets")
-
-    def confirmed(some: DataFrame) -> DataFrame:
-        return (some.select("a", "b")
-                .join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b").select("a", "b", "x", "y")
-                .mapInArrow(partial(_confirm, percent=percent), "a long, b long"))
-
-    best = Window.partitionBy("a").orderBy(F.desc("alike"), "b")
-    nearest = pairs.withColumn("place", F.row_number().over(best)).where("place <= 2")
-    links = stored(confirmed(nearest), "links")
-    groups = linked_groups(links)
-    root = lambda c: groups.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}"))
-    apart = (pairs.join(root("a"), "a", "left").join(root("b"), "b", "left")
-             .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")))
-    groups = linked_groups(links.union(confirmed(apart)))
+
+    def candidates(some: DataFrame, apart: int, sketch: int) -> DataFrame:
+        order = ["region", "deeper", "node"]
+        spread = (percent / 100 * (1 - percent / 100) / sketch) ** 0.5
+        return stored(some.select("node", "signature", "root")
+                      .mapInArrow(partial(_forest, sketch_values=sketch),
+                                  "region long, deeper binary, node long, root long, sketch binary")
+                      .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+                      .mapInArrow(partial(_neighbours, neighbours=apart, least=percent / 100 - DEVIATIONS * spread),
+                                  "a long, b long, alike double").distinct(), "candidate-pairs")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets, read once for each, are alike enough."""
+        pairs = pairs.where("b is not null")
+        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+        own = stored(sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder"), "shingles")
+                     .join(wanted.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder")), ["node", "holder"])
+                     .select("node", "shingles").dropDuplicates(["node"]), "candidate-sets")
+        return stored(pairs.select("a", "b").join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
+                      .select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long"), "links")
+
+    near = candidates(nodes.withColumn("root", F.col("node")), NEAR, SKETCH)
+    found = links(near)
+    groups = linked_groups(found)
+    crowded = (nodes.join(near.where("b is null").select(F.col("a").alias("node")), "node")
+               .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    far = candidates(crowded, neighbours, ORDERS * (DEPTH + DEEPER))
+    groups = linked_groups(found.union(links(far)))
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     group_of = named.join(lowest, "root").select("node", "component_id")

@@ -91,10 +91,10 @@ def _fill(sizes: DataFrame, plan: DataFrame, ranges: DataFrame) -> DataFrame:
                     _same_source("s", "e") & (_range(F.col("hash")) == F.col("range")))
             .select("e.*", "hash", "size"))
     taken = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("hash"))
-    first = F.shiftleft((F.col("range") - RANGES // 2).cast("long"), 54)
+    below = F.when(F.col("range") > 0, F.shiftleft((F.col("range") - RANGES // 2).cast("long"), 54) - 1).otherwise(-(1 << 63))
     reached = (last.withColumn("taken", taken).groupBy("source", "range", "before")
                .agg(F.max(F.when(F.col("taken") <= F.col("gap"), F.struct("hash", "taken"))).alias("upto"))
-               .select("source", F.coalesce("upto.hash", first - 1).alias("upto"),
+               .select("source", F.coalesce("upto.hash", below).alias("upto"),
                        F.coalesce("upto.taken", "before").alias("taken")))
     return (plan.alias("p").join(reached.alias("r"), _same_source("p", "r"), "left")
             .select("p.*", F.coalesce("upto", F.lit(-(1 << 63))).alias("upto"), F.coalesce("taken", F.lit(0)).alias("taken")))

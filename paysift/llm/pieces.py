@@ -28,7 +28,7 @@ WITH_SPACES = rf" ?{_LETTERS}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 #: For vocabularies that drop white space.
 WITHOUT_SPACES = rf"{_LETTERS}|[^{SPACE}]+"
 
-CACHE_PIECES = 400_000  #: a worker remembers up to twice as many pieces, about 160 MB
+CACHE_PIECES = 250_000  #: a worker remembers up to twice as many pieces, about 100 MB
 
 
 def load_tokenizer(path: str) -> Tokenizer:

@@ -35,7 +35,7 @@ from paysift.llm.words import text_blocks
 from paysift.session import new_run_dir
 
 MAGIC = b"TOKENIDS"
-FILE_BYTES = 32 << 20  #: a file is closed once its ids take so much
+FILE_BYTES = 16 << 20  #: a file is closed once its ids take so much
 _HEAD = struct.Struct("<8sQQII")  # magic, ids, documents, documents without an id, bytes an id
 
 _FILES = "part int, place int, path string, n_docs long, n_ids long"
@@ -46,12 +46,13 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
 
 
-def _file(ids: list[bytes], doc_ids: list[int | None], width: int) -> bytes:
+def _parts(ids: list[bytes], doc_ids: list[int | None], width: int) -> list[bytes]:
+    """A file's content, in parts."""
     sizes = np.array([len(x) for x in ids], np.int64) // width
     without = sum(x is None for x in doc_ids)
-    return b"".join([_HEAD.pack(MAGIC, int(sizes.sum()), len(ids), without, width), *ids,
-                     elias_fano.encode(np.concatenate([[0], np.cumsum(sizes)])),
-                     elias_fano.encode(np.array(doc_ids[without:], np.int64))])
+    return [_HEAD.pack(MAGIC, int(sizes.sum()), len(ids), without, width), *ids,
+            elias_fano.encode(np.concatenate([[0], np.cumsum(sizes)])),
+            elias_fano.encode(np.array(doc_ids[without:], np.int64))]
 
 
 class TokenFile:
@@ -92,8 +93,9 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width
 
     def close() -> pa.RecordBatch:
         name = f"{part:06d}-{place:04d}-{uuid.uuid4().hex}.ids"
-        with system.open_output_stream(f"{root}/{name}") as out:
-            out.write(_file(ids, doc_ids, width))
+        with system.open_output_stream(f"{root}/{name}", buffer_size=1 << 20) as out:
+            for data in _parts(ids, doc_ids, width):
+                out.write(data)
         return pa.RecordBatch.from_pydict({
             "part": pa.array([part], pa.int32()), "place": pa.array([place], pa.int32()),
             "path": [f"{folder}/{name}"], "n_docs": [len(ids)], "n_ids": [size // width]})

@@ -3,9 +3,9 @@
 Every vector is turned by one random rotation and kept as the signs of its
 components, packed into bits, with two scalars: its length and the inner product
 of its direction with its code. These give an estimate of the inner product with
-any query and a bound on the estimate's error. A vector is compared exactly only
-if its upper bound reaches the lower bound of the k-th best, so nearly all
-vectors are ruled out by their codes.
+any query and a bound on the estimate's error. The vectors with the best
+estimates are compared exactly first; of the others, only those whose upper
+bound reaches the k-th best of these, so nearly all are ruled out by their codes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 8192  #: queries that one pass over the vectors answers
 TOGETHER = 256  #: queries compared at a time
-CERTAINTY = 4.0  #: standard deviations that the error bound covers
+CERTAINTY = 3.0  #: standard deviations that the error bound covers
+FIRST = 4  #: times k vectors are compared exactly before the others
 PAIRS = 1 << 18  #: exact comparisons made at a time
 
 _INDEX = "vec_id long, embedding array<double>, code binary, length double, match double"
@@ -68,7 +69,7 @@ def encode_vectors(vectors: DataFrame) -> DataFrame:
 def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
     width = queries.shape[1]
     turned = (queries @ rotation(width)).astype(np.float32)
-    lengths = np.sqrt(np.square(queries).sum(axis=1))
+    lengths = np.sqrt(np.square(queries).sum(axis=1)).astype(np.float32)
     best = np.full((len(ids), k), -np.inf)
     best_id = np.full((len(ids), k), np.iinfo(np.int64).max)
     for batch in batches:
@@ -76,27 +77,32 @@ def _search(batches: Iterator[pa.RecordBatch], ids: np.ndarray, queries: np.ndar
         codes = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(vec_id), -1)
         signs = np.unpackbits(codes, axis=1, count=width).astype(np.float32) * 2 - 1
         length, match = batch.column(3).to_numpy(), batch.column(4).to_numpy()
-        scale = (length / match / np.sqrt(width)).astype(np.float32)[:, None]
+        scale = (length / match / np.sqrt(width)).astype(np.float32)
         spread = length * np.sqrt(np.maximum(0, 1 - match * match)) / match * CERTAINTY / np.sqrt(max(1, width - 1))
+        spread = spread.astype(np.float32)
+        exact = lambda query, row: np.einsum("ij,ij->i", vectors[row], queries[query])
         for at in range(0, len(ids), TOGETHER):
-            some = slice(at, min(at + TOGETHER, len(ids)))
-            guess = signs @ turned[some].T * scale
-            error = spread.astype(np.float32)[:, None] * lengths[some].astype(np.float32)
-            least = best[some, -1]
-            if len(vec_id) > k:  # the query itself may be among the k + 1 best
-                least = np.maximum(least, np.partition(guess - error, len(vec_id) - k - 1, axis=0)[len(vec_id) - k - 1])
-            query, row = np.nonzero((guess + error >= least).T)
+            own = np.arange(at, min(at + TOGETHER, len(ids)))
+            guess = turned[own] @ signs.T * scale
+            m = min(FIRST * k, len(vec_id))
+            first = np.argpartition(guess, len(vec_id) - m, axis=1)[:, len(vec_id) - m:]
+            score = exact(np.repeat(own, m), first.ravel()).reshape(first.shape)
+            score[vec_id[first] == ids[own, None]] = -np.inf
+            least = best[own, -1]
+            if m >= k:
+                least = np.maximum(least, np.partition(score, m - k, axis=1)[:, m - k])
+            guess += spread * lengths[own, None]
+            query, row = np.nonzero(guess >= least[:, None].astype(np.float32))
             cuts = [*range(0, len(query), PAIRS), len(query)]
-            score = [(vectors[row[a:b]] * queries[at + query[a:b]]).sum(axis=1) for a, b in zip(cuts, cuts[1:])]
-            score = np.concatenate([np.zeros(0), *score])
-            other = vec_id[row] != ids[at + query]
-            query = np.concatenate([query[other], np.repeat(np.arange(some.stop - at), k)])
-            score = np.concatenate([score[other], best[some].ravel()])
-            found = np.concatenate([vec_id[row[other]], best_id[some].ravel()])
+            score = np.concatenate([np.zeros(0), *(exact(own[query[a:b]], row[a:b]) for a, b in zip(cuts, cuts[1:]))])
+            other = (vec_id[row] != ids[own[query]]) & (score >= least[query])
+            query = np.concatenate([query[other], np.repeat(np.arange(len(own)), k)])
+            score = np.concatenate([score[other], best[own].ravel()])
+            found = np.concatenate([vec_id[row[other]], best_id[own].ravel()])
             order = np.lexsort((found, -score, query))
-            first = np.searchsorted(query[order], np.arange(some.stop - at))
-            top = order[first[:, None] + np.arange(k)]
-            best[some], best_id[some] = score[top], found[top]
+            start = np.searchsorted(query[order], np.arange(len(own)))
+            top = order[start[:, None] + np.arange(k)]
+            best[own], best_id[own] = score[top], found[top]
     rows = [[{"score": s, "vec_id": v} for s, v in zip(scores, found) if s > -np.inf]
             for scores, found in zip(best.tolist(), best_id.tolist())]
     yield pa.RecordBatch.from_arrays(

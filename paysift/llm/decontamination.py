@@ -1,6 +1,6 @@
 """Benchmark passages in training documents, found with suffix arrays.
 
-A shard is one Arrow batch of documents. Its suffix array lists, in word order,
+A shard is a run of documents with about 4 MB of text. Its suffix array lists, in word order,
 the positions at which a benchmark passage could begin; every suffix of every
 benchmark item is then looked up by binary search, which gives the range of
 positions where it stands verbatim. Positions that cannot begin a passage are
@@ -27,6 +27,7 @@ from paysift.llm.words import NOT_ALPHANUMERIC, split_words, text_blocks
 
 WINDOW = 13  #: consecutive words that make a passage
 BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 4 << 20
 
 _SPAN = pa.struct([("first", pa.int64()), ("words", pa.int64())])
 _FOUND = pa.schema([("n_words", pa.int64()), ("n_hit", pa.int64()),
@@ -119,43 +120,51 @@ def _occurrences(words: np.ndarray, known: Passages, window: int) -> tuple[np.nd
     return starts[order[left[passage] + within]], passage
 
 
+def _search_shard(texts: pa.Array, old_items: list, old_spans: list, known: Passages | None, window: int) -> list[pa.Array]:
+    parts, counts = [], []
+    for first, last in text_blocks(texts):
+        found = split_words(texts.slice(first, last - first), NOT_ALPHANUMERIC)
+        counts.append(np.diff(found.bounds))
+        numbers = known.words(found.hashes()) if known else np.zeros(len(found.starts), np.int32)
+        parts.append(np.insert(numbers, found.bounds[1:], 0))  # no passage spans two documents
+    n_words = np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int64)
+    words = np.concatenate([np.zeros(0, np.int32), *parts])
+    begin = np.concatenate([[0], np.cumsum(n_words + 1)])
+    change = np.zeros(len(words) + 1, np.int64)
+    items = [set(x or ()) for x in old_items]
+    for i, spans in enumerate(old_spans):
+        for span in spans or ():
+            change[begin[i] + span["first"]] += 1
+            change[begin[i] + span["first"] + span["words"]] -= 1
+    if known and len(words):
+        position, passage = _occurrences(words, known, window)
+        np.add.at(change, position, 1)
+        np.add.at(change, position + known.lengths[passage], -1)
+        doc = np.searchsorted(begin, position, "right") - 1
+        for pair in np.unique(doc.astype(np.int64) << 32 | passage).tolist():
+            p = pair & 0xFFFFFFFF
+            items[pair >> 32].update(known.names[k] for k in known.items[known.first_item[p]:known.first_item[p + 1]])
+    hit = np.cumsum(change)[:-1] > 0
+    edges = np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    owner = np.searchsorted(begin, starts, "right") - 1
+    spans: list[list[dict]] = [[] for _ in range(len(texts))]
+    for i, first, end in zip(owner.tolist(), starts.tolist(), ends.tolist()):
+        spans[i].append({"first": first - int(begin[i]), "words": end - first})
+    total = np.concatenate([[0], np.cumsum(hit)])
+    return [pa.array(n_words), pa.array(total[begin[1:]] - total[begin[:-1]]),
+           pa.array([sorted(x - {None}) for x in items], _FOUND.field("items").type),
+           pa.array(spans, _FOUND.field("spans").type)]
+
+
 def _search(batches: Iterator[pa.RecordBatch], known: Passages | None, window: int) -> Iterator[list[pa.Array]]:
     for batch in batches:
-        texts = batch.column("text")
-        parts, counts = [], []
-        for first, last in text_blocks(texts):
-            found = split_words(texts.slice(first, last - first), NOT_ALPHANUMERIC)
-            counts.append(np.diff(found.bounds))
-            numbers = known.words(found.hashes()) if known else np.zeros(len(found.starts), np.int32)
-            parts.append(np.insert(numbers, found.bounds[1:], 0))  # no passage spans two documents
-        n_words = np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int64)
-        words = np.concatenate([np.zeros(0, np.int32), *parts])
-        begin = np.concatenate([[0], np.cumsum(n_words + 1)])
-        change = np.zeros(len(words) + 1, np.int64)
-        items = [set(x or ()) for x in batch.column("items").to_pylist()]
-        for i, spans in enumerate(batch.column("spans").to_pylist()):
-            for span in spans or ():
-                change[begin[i] + span["first"]] += 1
-                change[begin[i] + span["first"] + span["words"]] -= 1
-        if known and len(words):
-            position, passage = _occurrences(words, known, window)
-            np.add.at(change, position, 1)
-            np.add.at(change, position + known.lengths[passage], -1)
-            doc = np.searchsorted(begin, position, "right") - 1
-            for pair in np.unique(doc.astype(np.int64) << 32 | passage).tolist():
-                p = pair & 0xFFFFFFFF
-                items[pair >> 32].update(known.names[k] for k in known.items[known.first_item[p]:known.first_item[p + 1]])
-        hit = np.cumsum(change)[:-1] > 0
-        edges = np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))
-        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        owner = np.searchsorted(begin, starts, "right") - 1
-        spans: list[list[dict]] = [[] for _ in range(len(batch))]
-        for i, first, end in zip(owner.tolist(), starts.tolist(), ends.tolist()):
-            spans[i].append({"first": first - int(begin[i]), "words": end - first})
-        total = np.concatenate([[0], np.cumsum(hit)])
-        yield [pa.array(n_words), pa.array(total[begin[1:]] - total[begin[:-1]]),
-               pa.array([sorted(x - {None}) for x in items], _FOUND.field("items").type),
-               pa.array(spans, _FOUND.field("spans").type)]
+        texts, items, spans = (batch.column(name) for name in ("text", "items", "spans"))
+        shards = [_search_shard(texts.slice(first, last - first), items.slice(first, last - first).to_pylist(),
+                                spans.slice(first, last - first).to_pylist(), known, window)
+                  for first, last in text_blocks(texts, SHARD_BYTES)]
+        yield ([pa.concat_arrays(column) for column in zip(*shards)] if shards
+               else [pa.array([], field.type) for field in _FOUND])
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[str | None], list[str | None]]]:

@@ -71,7 +71,7 @@ def fit_sigmoid(margins: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept that turn margins into probabilities (Platt's method, by Newton steps)."""
     hits, misses = int(y.sum()), int(len(y) - y.sum())
     if not hits or not misses:
-        return 1.0, 0.0
+        return 0.0, float(np.log((hits + 1) / (misses + 1)))
     goal = np.where(y == 1, (hits + 1) / (hits + 2), 1 / (misses + 2))
     x = np.stack([margins / (margins.std() + 1e-9), np.ones(len(margins))])
     at = np.array([0.0, np.log((hits + 1) / (misses + 1))])

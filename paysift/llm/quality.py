@@ -68,7 +68,7 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
 def fit(y: np.ndarray, rows: list[bytes]) -> QualityModel:
     """Train on feature buckets; the last fifth of the rows sets the scale of scores."""
     sets = [np.frombuffer(x, np.uint32) for x in rows]
-    learned = max(1, len(sets) * 4 // 5)
+    learned = len(sets) * 4 // 5
     counts = np.ones((2, BUCKETS))
     for label, x in zip(y[:learned], sets[:learned]):
         counts[label, x] += 1

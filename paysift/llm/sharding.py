@@ -1,7 +1,7 @@
 """Shards of near equal bytes that keep equal texts together.
 
 Equal texts fall into the same of 65,536 ordered buckets, by a hash of the text.
-A shard is a run of neighbouring buckets. A binary search finds the smallest
+A shard is a run of neighbouring buckets; those larger than a mean shard come first. A binary search finds the smallest
 capacity with which the buckets fit into the wanted number of shards, each try
 filling shards greedily; within that capacity, the cuts are then placed so that
 shards come out as even as possible. Only the buckets' sums reach the driver, so
@@ -93,7 +93,9 @@ def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -
     if keep is not None:
         rows = rows.select(*dict.fromkeys([*keep, "doc_id", "size", "text_crc32", "_bucket"]))
     sums = (rows.groupBy("_bucket").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
-            .toPandas().sort_values("_bucket"))
+            .toPandas())
+    # Buckets that need a shard of their own go first, so they leave no gaps between the others.
+    sums = sums.assign(_fits=sums["size"] * shards <= sums["size"].sum()).sort_values(["_fits", "_bucket"])
     if sums.empty:
         return rows.drop("_bucket").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     sums["shard"] = cut(sums["size"].to_numpy(np.int64), shards)

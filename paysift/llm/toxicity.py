@@ -78,7 +78,7 @@ def _telling(y: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
 def fit(y: np.ndarray, rows: list[bytes]) -> ToxicityModel:
     """Train by adaptive gradient steps; the last fifth of the rows sets the scale of scores."""
     sets = [np.frombuffer(x, np.uint32) for x in rows]
-    learned = max(1, len(sets) * 4 // 5)
+    learned = len(sets) * 4 // 5
     telling = _telling(y[:learned], sets[:learned])
     sets = [x[telling[x]] for x in sets]
     random = np.random.default_rng(5)

@@ -29,8 +29,8 @@ def rounded_percent(part: Column, whole: Column, scale: str = "decimal(10,2)") -
 
 
 def interpolated_percentiles(df: DataFrame, group_cols: list[str], value_col: str,
-                             probs: dict[str, float]) -> DataFrame:
-    """Exact continuous percentiles per group.
+                             probs: dict[str, float], count: Column | None = None) -> DataFrame:
+    """Exact continuous percentiles per group; ``count`` says how often a row's value counts (once).
 
     For n values sorted v0..v(n-1) and p in [0, 1], the percentile is
     v(f) + (p(n-1) - f) * (v(f+1) - v(f)) with f = floor(p(n-1)), and v0 when
@@ -38,7 +38,8 @@ def interpolated_percentiles(df: DataFrame, group_cols: list[str], value_col: st
     a group with many rows but few distinct values stays small; a hot group
     never sends its rows to one task.
     """
-    vc = df.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c"))
+    vc = df.groupBy(*group_cols, value_col).agg(
+        (F.count(F.lit(1)) if count is None else F.sum(count)).alias("_c"))
     running = Window.partitionBy(*group_cols).orderBy(value_col) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group_cols)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from paysift import schemas
 from paysift.functions.stats import interpolated_percentiles
+from paysift.session import shared_dir
 
 MIN_MERCHANT_TX = 50000
 HI = 0.9
@@ -124,7 +125,9 @@ def detect_upgrade(summary: DataFrame, weights: DataFrame, log: DataFrame | None
                    min_merchant_tx: int = MIN_MERCHANT_TX, hi: float = HI,
                    lo: float = LO) -> DataFrame:
     """Rule 1 (UPGRADE): distinct (name, merchant) of the upgrade evidence, not yet reported."""
-    profile = customer_profile(summary, weights, min_merchant_tx)
+    shared_dir(summary.sparkSession)
+    # The cutoffs and the evidence read the profile, so it is computed once.
+    profile = customer_profile(summary, weights, min_merchant_tx).checkpoint()
     evidence = upgrade_evidence(profile, merchant_percentiles(profile, hi, lo))
     hits = evidence.select("customer_name", "merchant_id").distinct()
     return _finding(suppress_reported(hits, log, schemas.UPGRADE[0]), schemas.UPGRADE)

@@ -48,7 +48,8 @@ def build_session(master: str = "local[*]", app_name: str = "paysift",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder, from ``spark.checkpoint.dir``.
 
-    In local mode with nothing configured, a folder is created once per
+    Where that is unset, the folder given to ``setCheckpointDir`` serves.
+    In local mode with neither, a folder is created once per
     SparkContext and registered as its checkpoint folder. On a cluster an
     unset value is an error: a machine-local folder would not be seen by the
     executors.
@@ -59,6 +60,8 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     key = id(sc)
     if key not in _LOCAL_FALLBACK:
         if not sc.master.startswith("local"):

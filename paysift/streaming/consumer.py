@@ -106,8 +106,6 @@ class ChunkConsumer:
         b = int(batch_id)
         shared_dir(spark)
         s = self.state
-        earlier_parts = [n for n in store.part_numbers(spark, s.chunks) if n < b]
-        first_batch = not earlier_parts
         seen = store.read_table(spark, s.chunks, CHUNKS_SCHEMA, below=b)
         lines = batch.join(seen.select("chunk_id"), "chunk_id", "left_anti")
         positions = prefix.chunk_positions(lines)
@@ -181,11 +179,13 @@ class ChunkConsumer:
         cols = schemas.FINDING_LOG_COLUMNS + ["chunk_id"]
         pending = spark.read.parquet(store.part_path(s.findings, b)).select(
             *cols, F.lit(1).alias("_group"))
-        if first_batch:
-            first_chunk = positions.where(F.col("pos") == 1).select("chunk_id").scalar()
-            backlog = base_log.where(~F.col("uploaded_to_s3")).select(
-                *schemas.FINDING_LOG_COLUMNS, first_chunk.alias("chunk_id"), F.lit(0).alias("_group"))
-            pending = backlog.unionByName(pending)
+        # Whatever is logged and not yet exported goes out with the first chunk of the batch.
+        exported = store.read_table(spark, s.exported, EXPORTED_SCHEMA, below=b).select("id")
+        first_chunk = positions.agg(F.min_by("chunk_id", "pos")).scalar()
+        backlog = (base_log.where(~F.col("uploaded_to_s3")).select(*schemas.FINDING_LOG_COLUMNS)
+                   .unionByName(emitted.select(*schemas.FINDING_LOG_COLUMNS)).join(exported, "id", "left_anti")
+                   .select(*schemas.FINDING_LOG_COLUMNS, first_chunk.alias("chunk_id"), F.lit(0).alias("_group")))
+        pending = backlog.unionByName(pending)
         # Export position within each chunk's pending set: a distributed ordinal over
         # (chunk order, backlog first, created_at, id) minus the chunk's first ordinal,
         # so a large backlog is never ranked in one task.

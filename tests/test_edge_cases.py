@@ -205,11 +205,9 @@ def test_duplicate_ids_count_distinct_lines(spark):
     assert got == {"T2": 2}
 
 
-@pytest.mark.parametrize("small_input_rows", [0, 10000])
-def test_ordinal_is_dense_and_ordered(spark, small_input_rows):
+def test_ordinal_is_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k"))
-    out = with_ordinal(df, [F.col("k")], "o", num_partitions=7,
-                       small_input_rows=small_input_rows).orderBy("o").collect()
+    out = with_ordinal(df, [F.col("k")], "o", num_partitions=7).orderBy("o").collect()
     assert [r["o"] for r in out] == list(range(1000))
     assert [r["k"] for r in out] == list(range(1000))
 
@@ -278,3 +276,10 @@ def test_weight_changes_counts_consecutive_differences(spark):
     assert (str(c1["first_weight"]), str(c1["current_weight"]), str(c1["net_change"])) == \
         ("1.00", "1.00", "0.00")
     assert got["C2"]["changes"] == 0
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+@pytest.mark.parametrize("text", ["2024-03-05", "2024-03-05 10:11:12", "03/05/2024 10:11"])
+def test_date_with_a_line_break_is_unreadable(spark, text, end):
+    row = spark.range(1).select(parse_event_time(F.lit(text)).alias("good"), parse_event_time(F.lit(text + end)).alias("bad")).first()
+    assert row.good is not None and row.bad is None

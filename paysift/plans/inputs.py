@@ -16,10 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift import schemas
 from paysift.operators.ingest import stored_transactions, weight_snapshot
 from paysift.operators.summary import customer_merchant_summary
 from paysift.session import shared_dir
-from paysift.sources import tables
+from paysift.sources import store, tables
+
+#: Folders under a jobs' working folder: appended findings, and ids marked as exported.
+FINDINGS, EXPORTED = "findings", "state/exported"
 
 
 def feed_clock(spark: SparkSession, data_dir: str) -> Column:
@@ -55,9 +59,21 @@ def summary(spark: SparkSession, data_dir: str, materialize: bool = False) -> Da
     return materialized(s) if materialize else s
 
 
-def log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finding log."""
-    return tables.finding_log(spark, data_dir)
+def log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The finding log; with ``work_dir``, as the jobs that ran there left it.
+
+    That adds the findings that detection appended and flags those that an
+    export has marked, so detection, export and reports see one log.
+    """
+    base = tables.finding_log(spark, data_dir)
+    if work_dir is None:
+        return base
+    appended = store.read_table(spark, f"{work_dir}/{FINDINGS}", schemas.FINDING_LOG_SCHEMA)
+    marked = (store.read_table(spark, f"{work_dir}/{EXPORTED}", schemas.IDS_SCHEMA)
+              .distinct().withColumn("_marked", F.lit(True)))
+    return (base.unionByName(appended).join(marked, "id", "left")
+            .withColumn("uploaded_to_s3", F.col("uploaded_to_s3") | F.col("_marked").isNotNull())
+            .select(*schemas.FINDING_LOG_COLUMNS))
 
 
 NUMBER_RE = r"^\s*(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"

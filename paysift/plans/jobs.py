@@ -85,26 +85,23 @@ def latest_weights(spark: SparkSession, snapshot_root: str) -> DataFrame:
 # ---------------------------------------------------------------- detection
 
 
-def finding_log_with(spark: SparkSession, data_dir: str, log_path: str) -> DataFrame:
-    """The finding log of the data folder plus the rows appended under ``log_path``."""
-    base = tables.finding_log(spark, data_dir)
-    return base.unionByName(store.read_table(spark, log_path, schemas.FINDING_LOG_SCHEMA))
-
-
 def batch_detect_run(spark: SparkSession, data_dir: str, start=None, now=None, now_utc=None,
-                     log_path: str | None = None) -> DataFrame:
+                     work_dir: str | None = None) -> DataFrame:
     """Evaluate all three rules once and append the new findings to the finding log.
 
+    An export or a report given the same ``work_dir`` sees them.
+
     ``now_utc`` defaults to the feed clock; ``now`` and ``start`` default to
     its India wall-clock time. The summary is materialized once and read by
     all three rules. Returns the appended log rows; a second run appends none.
     """
-    path = log_path or new_run_dir(spark, "findings")
+    root = work_dir or new_run_dir(spark, "findings")
+    path = f"{root}/{inputs.FINDINGS}"
     now_utc = inputs.feed_clock(spark, data_dir) if now_utc is None else now_utc
     now = D.ist_now(now_utc) if now is None else now
     start = now if start is None else start
     summary = inputs.summary(spark, data_dir, materialize=True)
-    log = finding_log_with(spark, data_dir, path)
+    log = inputs.log(spark, data_dir, root)
     fresh = R.detect_all(summary, inputs.weights(spark, data_dir, materialize=True), log)
     rows = D.stamp_findings(fresh, log, start, now, now_utc)
     number = store.next_part(spark, path)
@@ -128,7 +125,7 @@ def export_pending(spark: SparkSession, log: DataFrame, out_dir: str, state_dir:
         plan = spark.read.parquet(store.part_path(plans, number))
     else:
         number = store.next_part(spark, plans)
-        exported = store.read_table(spark, marks, _ids_schema())
+        exported = store.read_table(spark, marks, schemas.IDS_SCHEMA)
         pending = log.where(~F.col("uploaded_to_s3")).join(exported, "id", "left_anti")
         plan = spark.read.parquet(store.write_part(D.export_batches(pending, size), plans, number))
     csv_files.write_detection_files(plan, f"{out_dir}/run={number:05d}")
@@ -136,16 +133,14 @@ def export_pending(spark: SparkSession, log: DataFrame, out_dir: str, state_dir:
     return plan.drop("_rank")
 
 
-def _ids_schema() -> T.StructType:
-    return T.StructType([T.StructField("id", T.LongType())])
-
-
 def detection_export_run(spark: SparkSession, data_dir: str, size: int = 50,
                          work_dir: str | None = None) -> DataFrame:
-    """Export every unexported finding of the log in CSV files of at most ``size``, oldest first."""
+    """Export every unexported finding of the log in CSV files of at most ``size``, oldest first.
+
+    That includes findings that ``batch_detect_run`` appended under ``work_dir``.
+    """
     root = work_dir or new_run_dir(spark, "export")
-    return export_pending(spark, tables.finding_log(spark, data_dir), f"{root}/files",
-                          f"{root}/state", size)
+    return export_pending(spark, inputs.log(spark, data_dir, root), f"{root}/files", f"{root}/state", size)
 
 # ---------------------------------------------------------------- producer
 

@@ -1,4 +1,8 @@
-"""Reports over the finding log and the producer's progress log, and the dashboard row."""
+"""Reports over the finding log and the producer's progress log, and the dashboard row.
+
+Reports over the finding log take the ``work_dir`` of detection and export jobs
+and then include what those have appended and exported.
+"""
 
 from __future__ import annotations
 
@@ -12,49 +16,49 @@ from paysift.plans.inputs import STORED_SQL
 from paysift.sources import tables
 
 
-def detection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_summary(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Per rule: findings, distinct names and merchants, first and last detection."""
-    return D.detection_summary(inputs.log(spark, data_dir))
+    return D.detection_summary(inputs.log(spark, data_dir, work_dir))
 
 
-def detection_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_timeline(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Findings per detection hour and rule."""
-    return D.detection_timeline(inputs.log(spark, data_dir))
+    return D.detection_timeline(inputs.log(spark, data_dir, work_dir))
 
 
-def multi_pattern_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_pattern_customers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Names reported by more than one rule."""
-    return D.multi_pattern_customers(inputs.log(spark, data_dir))
+    return D.multi_pattern_customers(inputs.log(spark, data_dir, work_dir))
 
 
-def detection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Logged findings per rule and action."""
-    return D.detection_counts(inputs.log(spark, data_dir))
+    return D.detection_counts(inputs.log(spark, data_dir, work_dir))
 
 
-def pending_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_count(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Findings not yet exported."""
-    return D.pending_count(inputs.log(spark, data_dir))
+    return D.pending_count(inputs.log(spark, data_dir, work_dir))
 
 
-def recent_detections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recent_detections(spark: SparkSession, data_dir: str, k: int = 10, work_dir: str | None = None) -> DataFrame:
     """The newest findings."""
-    return D.recent_detections(inputs.log(spark, data_dir), k)
+    return D.recent_detections(inputs.log(spark, data_dir, work_dir), k)
 
 
-def pending_batch(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def pending_batch(spark: SparkSession, data_dir: str, limit: int = 50, work_dir: str | None = None) -> DataFrame:
     """The next export batch: the oldest unexported findings."""
-    return D.pending_batch(inputs.log(spark, data_dir), limit)
+    return D.pending_batch(inputs.log(spark, data_dir, work_dir), limit)
 
 
-def format_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+def format_detections(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every logged finding as the six export text fields."""
-    return D.format_detections(inputs.log(spark, data_dir))
+    return D.format_detections(inputs.log(spark, data_dir, work_dir))
 
 
-def repeated_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_findings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Log rows that record an already reported finding again."""
-    return D.repeated_findings(inputs.log(spark, data_dir))
+    return D.repeated_findings(inputs.log(spark, data_dir, work_dir))
 
 
 def latest_progress(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -63,7 +67,7 @@ def latest_progress(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return D.latest_progress(tables.progress_log(spark, data_dir), now)
 
 
-def monitor_snapshot(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+def monitor_snapshot(spark: SparkSession, data_dir: str, now=None, work_dir: str | None = None) -> DataFrame:
     """One dashboard row: stored totals, findings per rule, pending exports, progress, chunks.
 
     Each figure is an aggregate of its own table; they are combined as scalar
@@ -71,7 +75,7 @@ def monitor_snapshot(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """
     now = inputs.feed_clock(spark, data_dir) if now is None else now
     tx = inputs.stored(spark, data_dir)
-    log = inputs.log(spark, data_dir)
+    log = inputs.log(spark, data_dir, work_dir)
     progress = D.latest_progress(tables.progress_log(spark, data_dir), now)
     chunks = tables.payment_feed(spark, data_dir, ["chunk_id"]).select(F.count_distinct("chunk_id"))
 

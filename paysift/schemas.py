@@ -92,3 +92,5 @@ DETECTION_CSV_HEADER = [
 UPGRADE = ("PatId1", "UPGRADE")
 CHILD = ("PatId2", "CHILD")
 DEI_NEEDED = ("PatId3", "DEI-NEEDED")
+
+IDS_SCHEMA = T.StructType([T.StructField("id", T.LongType())])

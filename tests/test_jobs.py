@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.plans import jobs
+from paysift.plans import jobs, log_reports
 from paysift.sources import store
 
 
@@ -91,9 +91,9 @@ def test_producer_resumes_from_saved_offset(spark, sf0001):
 
 def test_batch_detect_rerun_appends_nothing(spark, sf001):
     path = fresh_dir() + "/log"
-    first = jobs.batch_detect_run(spark, sf001, log_path=path)
+    first = jobs.batch_detect_run(spark, sf001, work_dir=path)
     assert first.count() > 0
-    assert jobs.batch_detect_run(spark, sf001, log_path=path).count() == 0
+    assert jobs.batch_detect_run(spark, sf001, work_dir=path).count() == 0
 
 
 def test_missing_weights_file_is_skipped(spark, sf0001):
@@ -120,3 +120,14 @@ def test_export_audit_shows_unfinished_then_reconciled(spark, sf001):
     after = jobs.audit_export(spark, root).collect()
     assert after and all(r["planned"] == r["in_file"] == r["marked"] > 0 for r in after)
     assert sum(r["planned"] for r in after) == pending
+
+
+def test_detection_export_and_reports_share_one_log(spark, sf001):
+    work = fresh_dir()
+    before = log_reports.pending_count(spark, sf001, work).first()[0]
+    jobs.batch_detect_run(spark, sf001, work_dir=work).count()
+    pending = log_reports.pending_count(spark, sf001, work).first()[0]
+    assert pending > before
+    assert jobs.detection_export_run(spark, sf001, work_dir=work).count() == pending
+    assert log_reports.pending_count(spark, sf001, work).first()[0] == 0
+    assert jobs.detection_export_run(spark, sf001, work_dir=work).count() == 0

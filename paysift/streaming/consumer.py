@@ -228,11 +228,18 @@ def run_consumer(spark: SparkSession, landing_dir: str, consumer: ChunkConsumer,
                  files_per_batch: int = 256, file_format: str = "parquet") -> None:
     """Process every chunk file landed so far, then stop (restartable from the checkpoint).
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch.
+    Files are taken oldest first, ``files_per_batch`` per micro-batch: Parquet
+    files with the feed's columns, or with ``file_format`` csv the producer's
+    chunk files. Chunks of one publication keep their order within a micro-batch.
     """
-    stream = (spark.readStream.schema(schemas.FEED_SCHEMA).format(file_format)
-              .option("maxFilesPerTrigger", files_per_batch).load(landing_dir))
-    query = (stream.writeStream.foreachBatch(consumer)
+    if file_format == "csv":
+        stream = csv_files.stream_chunk_files(spark, landing_dir, files_per_batch)
+        process = lambda batch, number: consumer(csv_files.landed_lines(batch), number)
+    else:
+        stream = (spark.readStream.schema(schemas.FEED_SCHEMA).format(file_format)
+                  .option("maxFilesPerTrigger", files_per_batch).load(landing_dir))
+        process = consumer
+    query = (stream.writeStream.foreachBatch(process)
              .option("checkpointLocation", consumer.state.checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -8,6 +8,8 @@ into one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,20 +67,16 @@ def customer_weightage(transactions: DataFrame, weights: DataFrame, k: int = 20)
     return grouped.orderBy("avg_weightage", "customer_id", "customer_name", "merchant_id").limit(k)
 
 
-def low_ticket_customers(summary: DataFrame, transactions: DataFrame, min_tx: int = MIN_TX,
-                         max_avg=MAX_AVG) -> DataFrame:
+def low_ticket_customers(transactions: DataFrame, min_tx: int = MIN_TX, max_avg=MAX_AVG) -> DataFrame:
     """CHILD groups before suppression, with count, mean, min and max amount."""
-    groups = child_groups(summary, min_tx, max_avg).select("customer_name", "merchant_id")
-    span = (transactions.join(groups, ["customer_name", "merchant_id"], "left_semi")
-            .groupBy("customer_name", "merchant_id").agg(
-                F.count(F.lit(1)).alias("transaction_count"),
-                F.count("transaction_amount").alias("na"),
-                F.sum("transaction_amount").alias("s"),
-                F.min("transaction_amount").alias("min_amount"),
-                F.max("transaction_amount").alias("max_amount")))
-    return span.select("customer_name", "merchant_id", "transaction_count",
-                       exact_mean(F.col("s"), F.col("na")).alias("avg_amount"),
-                       "min_amount", "max_amount")
+    groups = transactions.groupBy("customer_name", "merchant_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"), F.count("transaction_amount").alias("na"),
+        F.sum("transaction_amount").alias("s"), F.min("transaction_amount").alias("min_amount"),
+        F.max("transaction_amount").alias("max_amount"))
+    return (groups.where((F.col("transaction_count") >= min_tx) & (F.col("na") > 0)
+                         & (F.col("s") < F.lit(Decimal(str(max_avg))) * F.col("na")))
+            .select("customer_name", "merchant_id", "transaction_count",
+                    exact_mean(F.col("s"), F.col("na")).alias("avg_amount"), "min_amount", "max_amount"))
 
 
 # Band labels and their exclusive upper bounds; a null amount falls in the last band.

@@ -35,8 +35,7 @@ def customer_weightage(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def low_ticket_customers(spark: SparkSession, data_dir: str, min_tx: int = R.MIN_TX,
                          max_avg=R.MAX_AVG) -> DataFrame:
     """CHILD groups with their amount statistics, before suppression."""
-    tx = inputs.stored(spark, data_dir)
-    return P.low_ticket_customers(inputs.summary(spark, data_dir, True), tx, min_tx, max_avg)
+    return P.low_ticket_customers(inputs.stored(spark, data_dir), min_tx, max_avg)
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

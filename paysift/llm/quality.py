@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paysift.llm.labels import fit_sigmoid, labelled_sample, train
@@ -49,7 +50,7 @@ def features(texts: pa.Array) -> Iterator[np.ndarray]:
     words = split_words(texts, lower=False)
     data = words.data.astype(np.uint32)
     grams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1) >> np.uint32(14)
-    sizes = pa.compute.binary_length(texts.cast(pa.large_binary()).fill_null(b"")).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(texts.cast(pa.large_binary()).fill_null(b"")).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     hashes = words.hashes()
     stamp = np.zeros(BUCKETS, np.int64)

@@ -9,15 +9,16 @@ values, so the neighbours searched there agree to a greater depth.
 
 Candidates are confirmed on the full shingle sets, and documents that links
 join, directly or through others, form a group. Equal sets are one node from
-the start, so copies cost no comparisons. Groups are found in two passes: first
+the start, so copies cost no comparisons. Groups are found in three passes: first
 each set meets its closest neighbours; then sets in crowded regions meet up to
-``neighbours`` others on either side, but only of other groups, since more links
-within a group change nothing. So a large group needs no more links than sets.
-
-A pair of sets with similarity 0.8 is missed by all orders with a chance of
-1 in 38,000. In a region of more than ``neighbours`` sets that share a prefix,
-an order offers only the nearest ones; groups stay whole there because every
-set is compared with its nearest sets in all orders.
+``neighbours`` others on either side; last, where a region still holds several
+groups, every set meets all sets of other groups there, block by block. Only sets
+of different groups are compared, since more links within a group change nothing.
+So a large group needs no more links than sets, and no candidate is left out.
+
+A pair of sets with similarity 0.8 shares no region in any order with a chance of
+1 in 38,000. The last pass takes time with the product of the sizes of a region's
+groups, so it is quick where one large group meets stray sets.
 """
 
 from __future__ import annotations
@@ -39,11 +40,14 @@ DEEPER = 4  #: further values that sort sets within a region
 SKETCH = 64  #: signature values kept as one byte each, to rule out poor candidates
 DEVIATIONS = 4.0  #: how far below the threshold a sketch may estimate, in standard deviations
 NEAR = 2  #: entries apart that are compared before any groups are known
+PARITIES = 2048  #: bits that sum up a set; two sets differ in no more bits than shingles
+BLOCK = 4096  #: sets of a region that one task compares with as many others at a time
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                    ("shingles", pa.binary()), ("signature", pa.binary())])
 _ENTRIES = pa.schema([("region", pa.int64()), ("deeper", pa.binary()), ("node", pa.int64()),
                       ("root", pa.int64()), ("sketch", pa.binary())])
+_PLACES = pa.schema([("place", pa.int32()), ("region", pa.int64()), ("node", pa.int64()), ("root", pa.int64())])
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -92,21 +96,31 @@ def _describe(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
              pa.array(sets, pa.binary()), pa.array(signatures, pa.binary())], schema=_SETS)
 
 
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Signature values by set, order and depth."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), ORDERS, DEPTH + DEEPER)
+
+
+def _regions(values: np.ndarray, order: int) -> np.ndarray:
+    """The region of each set in an order: a hash of the order and the values that its sets share."""
+    region = np.full(len(values), order + 1, np.uint64)
+    for k in range(DEPTH):
+        region = mix(region * np.uint64(3) + values[:, order, k])
+    return region.view(np.int64)
+
+
 def _forest(batches: Iterator[pa.RecordBatch], sketch_values: int) -> Iterator[pa.RecordBatch]:
     """One entry per set and order: region (order and shared prefix), deeper values, group, sketch."""
     for batch in batches:
         n = len(batch)
         if not n:
             continue
-        values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(n, ORDERS, -1)
+        values = _signatures(batch.column(1))
         sketch = pa.array([row.tobytes() for row in values.reshape(n, -1)[:, :sketch_values].astype(np.uint8)], pa.binary())
         for order in range(ORDERS):
-            region = np.full(n, order + 1, np.uint64)
-            for k in range(DEPTH):
-                region = mix(region * np.uint64(3) + values[:, order, k])
             deeper = values[:, order, DEPTH:].astype(">u2")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(region.view(np.int64)), pa.array([row.tobytes() for row in deeper], pa.binary()),
+                [pa.array(_regions(values, order)), pa.array([row.tobytes() for row in deeper], pa.binary()),
                  batch.column(0), batch.column(2), sketch], schema=_ENTRIES)
 
 
@@ -144,6 +158,54 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
                 names=["a", "b", "alike"])
 
 
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The region of each set (node, signature, root) in every order."""
+    for batch in batches:
+        values = _signatures(batch.column(1))
+        for order in range(ORDERS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(batch), order, np.int32)), pa.array(_regions(values, order)),
+                 batch.column(0), batch.column(2)], schema=_PLACES)
+
+
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of each set (node, shingles), and for each of its possible ``PARITIES`` remainders whether an odd number has it."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(1)]
+        bits = [np.packbits(np.bincount(x % PARITIES, minlength=PARITIES).astype(np.uint8) & 1).tobytes() for x in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(bits, pa.binary())],
+            names=["node", "size", "parities"])
+
+
+def _across(some: pa.Table, others: pa.Table, least: float, percent: int) -> pa.Table:
+    """Pairs of ``some`` and ``others`` of one region that are in different groups and may be alike.
+
+    Their signatures agree by ``least``, and their parities allow ``percent``.
+    A pair that shares regions in several orders is returned in the first one only.
+    """
+    def bits(table: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(table["parities"].to_pylist()), np.uint64).reshape(len(table), -1)
+
+    pairs = [np.zeros((2, 0), np.int64)]
+    if len(some) and len(others):
+        place = some["place"][0].as_py()
+        values, node, root = _signatures(others["signature"]), others["node"].to_numpy(), others["root"].to_numpy()
+        size, parities = others["size"].to_numpy(), bits(others)
+        for own, own_node, own_root, own_size, own_parities in zip(
+                _signatures(some["signature"]), *(some[c].to_pylist() for c in ("node", "root", "size")), bits(some)):
+            other = np.flatnonzero(root != own_root)
+            same = values[other] == own
+            near = np.flatnonzero(same.mean(axis=(1, 2)) >= least)
+            near = near[same[near, :, :DEPTH].all(axis=2).argmax(axis=1) == place]
+            near = other[near]
+            differ = np.bitwise_count(parities[near] ^ own_parities).sum(axis=1, dtype=np.int64)
+            b = node[near[(100 + percent) * differ <= (100 - percent) * (size[near] + own_size)]]
+            pairs.append(np.stack([np.maximum(b, own_node), np.minimum(b, own_node)]))
+    a, b = np.concatenate(pairs, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         linked = []
@@ -188,24 +250,58 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                       .mapInArrow(partial(_neighbours, neighbours=apart, least=percent / 100 - DEVIATIONS * spread),
                                   "a long, b long, alike double").distinct(), "candidate-pairs")
 
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """The shingles of each wanted node, from one of the documents that have them."""
+        wanted = nodes.join(wanted, "node")
+        return (sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder"), "shingles")
+                .join(wanted.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder")), ["node", "holder"])
+                .select("node", "shingles").dropDuplicates(["node"]))
+
+    def across_groups(some: DataFrame) -> DataFrame:
+        """All candidates of different groups in regions too large for ``neighbours``."""
+        placed = stored(some.select("node", "signature", "root")
+                        .mapInArrow(_places, "place int, region long, node long, root long"), "regions")
+        sizes = (placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
+                 .where("n > largest.n").where(F.col("n") > neighbours + 1)
+                 .select("region", F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                         F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("parts")))
+        mixed = placed.join(sizes, "region")
+        parities = (full_sets(mixed.select("node").distinct())
+                    .mapInArrow(_parities, "node long, size long, parities binary"))
+        mixed = stored(mixed.join(some.select("node", "signature").join(parities, "node"), "node"), "mixed-regions")
+        spread = (percent / 100 * (1 - percent / 100) / (ORDERS * (DEPTH + DEEPER))) ** 0.5
+        least = percent / 100 - DEVIATIONS * spread
+
+        def dealt(sets: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
+            """Each set in one block of its own side, once for every block of the other side."""
+            return (sets.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own_count)))
+                    .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_count) - 1)))
+                    .select("place", "region", "part", "block", "node", "root", "signature", "size", "parities")
+                    .groupBy("region", "part", "block"))
+
+        return stored(dealt(mixed.where("root <> largest"), "part", "parts", "block", "blocks")
+                      .cogroup(dealt(mixed, "block", "blocks", "part", "parts"))
+                      .applyInArrow(lambda x, y: _across(x, y, least, percent), "a long, b long").distinct(), "candidate-pairs")
+
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets, read once for each, are alike enough."""
         pairs = pairs.where("b is not null")
-        wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-        own = stored(sets.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder"), "shingles")
-                     .join(wanted.select("node", F.coalesce("doc_id", F.lit(0)).alias("holder")), ["node", "holder"])
-                     .select("node", "shingles").dropDuplicates(["node"]), "candidate-sets")
+        own = stored(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "candidate-sets")
         return stored(pairs.select("a", "b").join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
                       .select("a", "b", "x", "y").mapInArrow(partial(_confirm, percent=percent), "a long, b long"), "links")
 
+    def grouped(some: DataFrame, groups: DataFrame) -> DataFrame:
+        return some.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
     near = candidates(nodes.withColumn("root", F.col("node")), NEAR, SKETCH)
     found = links(near)
     groups = linked_groups(found)
-    crowded = (nodes.join(near.where("b is null").select(F.col("a").alias("node")), "node")
-               .join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    far = candidates(crowded, neighbours, ORDERS * (DEPTH + DEEPER))
-    groups = linked_groups(found.union(links(far)))
-    named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    crowded = nodes.join(near.where("b is null").select(F.col("a").alias("node")), "node")
+    found = found.union(links(candidates(grouped(crowded, groups), neighbours, ORDERS * (DEPTH + DEEPER))))
+    groups = linked_groups(found)
+    found = found.union(links(across_groups(grouped(crowded, groups))))
+    named = grouped(nodes.select("node", "doc_id"), linked_groups(found))
     lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     group_of = named.join(lowest, "root").select("node", "component_id")
     return (sets.select("doc_id", "n_shingles", "node").join(group_of, "node", "left")

@@ -9,15 +9,14 @@ values, so the neighbours searched there agree to a greater depth.
 
 Candidates are confirmed on the full shingle sets, and documents that links
 join, directly or through others, form a group. Equal sets are one node from
-the start, so copies cost no comparisons. Groups are found in three passes: first
-each set meets its closest neighbours; then sets in crowded regions meet up to
-``neighbours`` others on either side; last, where a region still holds several
-groups, every set meets all sets of other groups there, block by block. Only sets
-of different groups are compared, since more links within a group change nothing.
-So a large group needs no more links than sets, and no candidate is left out.
+the start, so copies cost no comparisons. Groups are found in two passes: first
+each set meets its closest neighbours; then, where a larger region still holds
+several groups, every set meets all sets of other groups there, block by block.
+Sets of one group are not compared again, since more links within it change nothing.
+So a large group needs few more links than sets, and no candidate is left out.
 
 A pair of sets with similarity 0.8 shares no region in any order with a chance of
-1 in 38,000. The last pass takes time with the product of the sizes of a region's
+1 in 38,000. The second pass takes time with the product of the sizes of a region's
 groups, so it is quick where one large group meets stray sets.
 """
 
@@ -41,12 +40,12 @@ SKETCH = 64  #: signature values kept as one byte each, to rule out poor candida
 DEVIATIONS = 4.0  #: how far below the threshold a sketch may estimate, in standard deviations
 NEAR = 2  #: entries apart that are compared before any groups are known
 PARITIES = 2048  #: bits that sum up a set; two sets differ in no more bits than shingles
-BLOCK = 4096  #: sets of a region that one task compares with as many others at a time
+BLOCK = 512  #: sets of a region that one task compares with as many others at a time
 
 _SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()),
                    ("shingles", pa.binary()), ("signature", pa.binary())])
 _ENTRIES = pa.schema([("region", pa.int64()), ("deeper", pa.binary()), ("node", pa.int64()),
-                      ("root", pa.int64()), ("sketch", pa.binary())])
+                      ("sketch", pa.binary())])
 _PLACES = pa.schema([("place", pa.int32()), ("region", pa.int64()), ("node", pa.int64()), ("root", pa.int64())])
 
 
@@ -109,23 +108,23 @@ def _regions(values: np.ndarray, order: int) -> np.ndarray:
     return region.view(np.int64)
 
 
-def _forest(batches: Iterator[pa.RecordBatch], sketch_values: int) -> Iterator[pa.RecordBatch]:
-    """One entry per set and order: region (order and shared prefix), deeper values, group, sketch."""
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One entry per set and order: region (order and shared prefix), deeper values, sketch."""
     for batch in batches:
         n = len(batch)
         if not n:
             continue
         values = _signatures(batch.column(1))
-        sketch = pa.array([row.tobytes() for row in values.reshape(n, -1)[:, :sketch_values].astype(np.uint8)], pa.binary())
+        sketch = pa.array([row.tobytes() for row in values.reshape(n, -1)[:, :SKETCH].astype(np.uint8)], pa.binary())
         for order in range(ORDERS):
             deeper = values[:, order, DEPTH:].astype(">u2")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(_regions(values, order)), pa.array([row.tobytes() for row in deeper], pa.binary()),
-                 batch.column(0), batch.column(2), sketch], schema=_ENTRIES)
+                 batch.column(0), sketch], schema=_ENTRIES)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of different groups, at most ``neighbours`` entries apart in one region.
+    """Pairs of sets at most ``neighbours`` entries apart in one region.
 
     Their sketches must agree by ``least``. A set that has entries of its region
     further away is returned as crowded, without a partner.
@@ -136,7 +135,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
         table = pa.concat_tables([held, table]) if held is not None else table
         fresh = len(table) - len(batch)
         held = table.slice(max(0, len(table) - neighbours - 1)).combine_chunks()
-        region, node, root = (table[c].to_numpy() for c in ("region", "node", "root"))
+        region, node = table["region"].to_numpy(), table["node"].to_numpy()
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
         for apart in range(1, min(neighbours + 1, len(table) - 1) + 1):
             later = np.arange(max(apart, fresh), len(table))
@@ -149,7 +148,6 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
                     [pa.array(crowded), pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.float64())],
                     names=["a", "b", "alike"])
                 break
-            later = later[root[later] != root[later - apart]]
             alike = (sketch[later] == sketch[later - apart]).mean(axis=1)
             keep = alike >= least
             a, b = node[later[keep]], node[later[keep] - apart]
@@ -220,8 +218,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                    neighbours: int = 32) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its shingle count, group and whether it stays.
 
     Columns: doc_id, n_shingles, component_id (the smallest doc_id of the
@@ -240,14 +237,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                    .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "distinct-sets")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def candidates(some: DataFrame, apart: int, sketch: int) -> DataFrame:
+    def least(values: int) -> float:
+        """The share of ``values`` signature values that alike sets have in common at least."""
+        return percent / 100 - DEVIATIONS * (percent / 100 * (1 - percent / 100) / values) ** 0.5
+
+    def beside() -> DataFrame:
+        """Candidates at most ``NEAR`` entries apart, and the sets of larger regions."""
         order = ["region", "deeper", "node"]
-        spread = (percent / 100 * (1 - percent / 100) / sketch) ** 0.5
-        return stored(some.select("node", "signature", "root")
-                      .mapInArrow(partial(_forest, sketch_values=sketch),
-                                  "region long, deeper binary, node long, root long, sketch binary")
+        return stored(nodes.select("node", "signature")
+                      .mapInArrow(_forest, "region long, deeper binary, node long, sketch binary")
                       .repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-                      .mapInArrow(partial(_neighbours, neighbours=apart, least=percent / 100 - DEVIATIONS * spread),
+                      .mapInArrow(partial(_neighbours, neighbours=NEAR, least=least(SKETCH)),
                                   "a long, b long, alike double").distinct(), "candidate-pairs")
 
     def full_sets(wanted: DataFrame) -> DataFrame:
@@ -258,20 +258,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 .select("node", "shingles").dropDuplicates(["node"]))
 
     def across_groups(some: DataFrame) -> DataFrame:
-        """All candidates of different groups in regions too large for ``neighbours``."""
+        """All candidates of different groups in regions of more than ``NEAR`` + 1 sets."""
         placed = stored(some.select("node", "signature", "root")
                         .mapInArrow(_places, "place int, region long, node long, root long"), "regions")
         sizes = (placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
-                 .where("n > largest.n").where(F.col("n") > neighbours + 1)
+                 .where("n > largest.n").where(F.col("n") > NEAR + 1)
                  .select("region", F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
                          F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("parts")))
         mixed = placed.join(sizes, "region")
         parities = (full_sets(mixed.select("node").distinct())
                     .mapInArrow(_parities, "node long, size long, parities binary"))
         mixed = stored(mixed.join(some.select("node", "signature").join(parities, "node"), "node"), "mixed-regions")
-        spread = (percent / 100 * (1 - percent / 100) / (ORDERS * (DEPTH + DEEPER))) ** 0.5
-        least = percent / 100 - DEVIATIONS * spread
+        agreeing = least(ORDERS * (DEPTH + DEEPER))
 
         def dealt(sets: DataFrame, own: str, own_count: str, other: str, other_count: str) -> DataFrame:
             """Each set in one block of its own side, once for every block of the other side."""
@@ -282,7 +281,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
         return stored(dealt(mixed.where("root <> largest"), "part", "parts", "block", "blocks")
                       .cogroup(dealt(mixed, "block", "blocks", "part", "parts"))
-                      .applyInArrow(lambda x, y: _across(x, y, least, percent), "a long, b long").distinct(), "candidate-pairs")
+                      .applyInArrow(lambda x, y: _across(x, y, agreeing, percent), "a long, b long").distinct(), "candidate-pairs")
 
     def links(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets, read once for each, are alike enough."""
@@ -294,12 +293,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     def grouped(some: DataFrame, groups: DataFrame) -> DataFrame:
         return some.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    near = candidates(nodes.withColumn("root", F.col("node")), NEAR, SKETCH)
+    near = beside()
     found = links(near)
     groups = linked_groups(found)
     crowded = nodes.join(near.where("b is null").select(F.col("a").alias("node")), "node")
-    found = found.union(links(candidates(grouped(crowded, groups), neighbours, ORDERS * (DEPTH + DEEPER))))
-    groups = linked_groups(found)
     found = found.union(links(across_groups(grouped(crowded, groups))))
     named = grouped(nodes.select("node", "doc_id"), linked_groups(found))
     lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -78,11 +78,11 @@ def test_benchmark_or_documents_may_be_empty(spark):
     assert benchmark_matches(docs.where("false"), none).count() == 0
 
 
-@pytest.mark.parametrize("size, neighbours, block", [(2, 32, 4096), (5, 32, 4096), (2, 0, 7)])
-def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, size, neighbours, block):
-    """The last case leaves almost all links to the comparison of whole regions, in many blocks."""
+@pytest.mark.parametrize("size, near, block", [(2, 2, 512), (5, 2, 512), (2, 0, 7)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, size, near, block):
+    """The last case leaves all links to the comparison of whole regions, in many blocks."""
     monkeypatch.setattr("paysift.llm.near_duplicates.BLOCK", block)
-    monkeypatch.setattr("paysift.llm.near_duplicates.NEAR", min(2, neighbours))
+    monkeypatch.setattr("paysift.llm.near_duplicates.NEAR", near)
     rng = random.Random(size)
     docs = odd_texts()[:60] + [(None, None), (3, "")]
     for family in range(12):
@@ -111,7 +111,7 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, size, neigh
             lowest[find(i)] = min(doc_id, lowest.get(find(i), doc_id))
     expected = Counter((d, len(sets[i]), lowest.get(find(i))) for i, (d, _) in enumerate(docs))
     table = spark.createDataFrame(docs, DOCS)
-    rows = near_duplicates(table, size, neighbours=neighbours).collect()
+    rows = near_duplicates(table, size).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in rows) == expected
     kept = drop_near_duplicates(table, size).collect()
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted(

@@ -17,12 +17,17 @@ PART = "part"
 
 
 def part_numbers(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete parts of a table (those with a success marker)."""
-    out = []
-    for name in list_subfolders(spark, path):
-        if name.startswith(f"{PART}=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """Numbers of the complete parts of a table.
+
+    A part is begun only when the one before is complete, so success markers
+    are looked up from the newest part back to the first that has one, however
+    many parts there are.
+    """
+    numbers = sorted(int(name.split("=", 1)[1]) for name in list_subfolders(spark, path)
+                     if name.startswith(f"{PART}="))
+    while numbers and not path_exists(spark, f"{part_path(path, numbers[-1])}/_SUCCESS"):
+        numbers.pop()
+    return numbers
 
 
 def part_path(path: str, number: int) -> str:

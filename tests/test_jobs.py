@@ -25,6 +25,23 @@ def test_backfill_rerun_adds_nothing(spark, sf0001):
     assert len(store.part_numbers(spark, path)) == 2
 
 
+def test_unfinished_part_is_left_out_and_written_again(spark, monkeypatch):
+    path, looked_up = f"{fresh_dir()}/parts", []
+    for n in range(4):
+        store.write_part(spark.range(n, n + 1), path, n)
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        store.write_part(spark.range(9, 10), path, 4)  # as if the job had stopped before its end
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    exists = store.path_exists
+    monkeypatch.setattr(store, "path_exists", lambda s, p: looked_up.append(p) or exists(s, p))
+    assert store.part_numbers(spark, path) == [0, 1, 2, 3] and len(looked_up) == 2
+    assert store.next_part(spark, path) == 4
+    store.write_part(spark.range(4, 5), path, 4)
+    assert sorted(r.id for r in store.read_table(spark, path, spark.range(0).schema).collect()) == [0, 1, 2, 3, 4]
+
+
 def test_insert_ignore_law(spark, sf0001):
     path = fresh_dir() + "/tx"
     added = jobs.transactions_insert_ignore(spark, sf0001, store_path=path)

@@ -38,13 +38,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in training order."""
-    return training_order(mix_sources(docs)).select(*docs.columns)
+    """Documents as often as the mix takes them, in training order, with the moment of each."""
+    return training_order(mix_sources(docs)).select(*docs.columns, "moment")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with the shard and slot of each."""
-    return assign_shards(docs, SHARDS)
+    """Documents with the shard and slot of each; the slots of a shard follow the training order."""
+    return assign_shards(docs, SHARDS, order="moment").drop("moment")
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 ROW_BYTES = 8  #: what a row takes in a shard besides its text
 SLICE_ROWS = 20_000  #: rows numbered together, about; a fuller bucket is sliced
+RANGES = 1024  #: parts of a given order; the rows that a shard has in one are numbered together
 
 
 def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
@@ -74,7 +75,23 @@ def cut(sizes: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -> DataFrame:
+def _number_in_order(rows: DataFrame, sums: pd.DataFrame) -> DataFrame:
+    """``rows`` with the shard of their bucket in ``sums``, and slots by ``_order``."""
+    spark = rows.sparkSession
+    place = F.least(F.greatest(F.col("_order") * RANGES, F.lit(0.0)), F.lit(RANGES - 1.0)).cast("int")
+    rows = (rows.drop("shard", "slot").withColumn("_range", place)
+            .join(F.broadcast(spark.createDataFrame(sums[["_bucket", "shard"]], "_bucket int, shard int")), "_bucket"))
+    cells = rows.groupBy("shard", "_range").agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values(["shard", "_range"])
+    cells["_before"] = cells.groupby("shard").n.cumsum() - cells.n
+    cells = spark.createDataFrame(cells[["shard", "_range", "_before"]], "_shard int, _part int, _before long")
+    within = Window.partitionBy("shard", "_range").orderBy("_order", "doc_id", "text_crc32")
+    return (rows.withColumn("_place", F.row_number().over(within))
+            .join(F.broadcast(cells), (F.col("shard") == F.col("_shard")) & (F.col("_range") == F.col("_part")))
+            .withColumn("slot", F.col("_before") + F.col("_place") - 1)
+            .drop("_bucket", "_order", "_range", "_shard", "_part", "_before", "_place"))
+
+
+def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None, order: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text) with each row's size, text_crc32, shard and slot.
 
     size is the text's UTF-8 bytes plus ``ROW_BYTES``; a null text has none and
@@ -84,21 +101,31 @@ def assign_shards(docs: DataFrame, shards: int, keep: list[str] | None = None) -
     that are equal in all columns may swap slots between runs. ``keep`` names the
     columns of ``docs`` to return, by default all; old columns with the new names
     are replaced. An empty table stays empty.
+
+    ``order`` names a column of numbers from 0 to 1, such as moments of a
+    training; the slots of each shard then follow it, and ``doc_id`` where it
+    ties. The work is even if the numbers are spread about evenly.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.withColumns({"size": F.octet_length(text).cast("long") + ROW_BYTES,
                              "text_crc32": F.crc32(text.cast("binary")),
                              "_bucket": F.pmod(F.xxhash64(text), F.lit(BUCKETS)).cast("int")})
+    extra = ["_bucket"]
+    if order is not None:
+        rows = rows.withColumn("_order", docs[order].cast("double"))
+        extra.append("_order")
     if keep is not None:
-        rows = rows.select(*dict.fromkeys([*keep, "doc_id", "size", "text_crc32", "_bucket"]))
+        rows = rows.select(*dict.fromkeys([*keep, "doc_id", "size", "text_crc32", *extra]))
     sums = (rows.groupBy("_bucket").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
             .toPandas())
     # Buckets that need a shard of their own go first, so they leave no gaps between the others.
     sums = sums.assign(_fits=sums["size"] * shards <= sums["size"].sum()).sort_values(["_fits", "_bucket"])
     if sums.empty:
-        return rows.drop("_bucket").withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return rows.drop(*extra).withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
     sums["shard"] = cut(sums["size"].to_numpy(np.int64), shards)
+    if order is not None:
+        return _number_in_order(rows, sums)
     # At most one slice more than a full one per SLICE_ROWS rows, and at most BUCKETS fuller ones.
     slice_rows = max(SLICE_ROWS, int(sums.n.sum()) // BUCKETS)
     sums["slices"] = -(-sums.n // slice_rows)

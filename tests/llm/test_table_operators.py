@@ -10,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paysift.llm.mixing import mix_sources, training_order
 from paysift.llm.nearest import encode_vectors, nearest
 from paysift.llm.sharding import assign_shards, smallest_capacity
+from paysift.llm.tables import stored
 from paysift.llm.url_filter import Rule, judge_urls, with_rules
 
 ROWS = "doc_id long, text string, source string"
@@ -68,6 +70,18 @@ def test_shards_keep_equal_texts_together(spark):
     assert assign_shards(spark.createDataFrame([], ROWS), 6).count() == 0
 
 
+def test_slots_follow_the_training_order(spark):
+    rows = [(i, f"text {i} " * (1 + i % 7), "abc"[i % 3]) for i in range(3000)]
+    table = spark.createDataFrame(rows, ROWS)
+    training = [r.doc_id for r in training_order(mix_sources(table)).collect()]
+    placed = corpus_pipeline.sharded(spark, stored(corpus_pipeline.mixed_sources(spark, table, ""), "mixed"), "").collect()
+    shard_of = {r.doc_id: r.shard for r in placed}
+    assert len(placed) == len(training) > len(shard_of)
+    for shard in range(corpus_pipeline.SHARDS):
+        own = sorted((r.slot, r.doc_id) for r in placed if r.shard == shard)
+        assert own == list(enumerate(i for i in training if shard_of[i] == shard))
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, "w " * min(3000, int(rng.paretovariate(1.0) * 20)), rng.choice(["a", "b", "c", "d", "a", "a", None])) for i in range(3000)]

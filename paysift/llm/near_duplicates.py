@@ -127,8 +127,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
     """Pairs of sets at most ``neighbours`` entries apart in one region.
 
     Their sketches must agree by ``least``. A set that has entries of its region
-    further away is returned as crowded, without a partner.
+    further away is returned as crowded, without a partner. So are the first and
+    last sets of the task, whose region may go on in another one.
     """
+    def crowded(nodes: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(nodes), pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.float64())],
+            names=["a", "b", "alike"])
+
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -136,6 +142,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
         fresh = len(table) - len(batch)
         held = table.slice(max(0, len(table) - neighbours - 1)).combine_chunks()
         region, node = table["region"].to_numpy(), table["node"].to_numpy()
+        if fresh <= neighbours:
+            yield crowded(node[fresh:neighbours + 1])
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(table), -1)
         for apart in range(1, min(neighbours + 1, len(table) - 1) + 1):
             later = np.arange(max(apart, fresh), len(table))
@@ -143,10 +151,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
             if not len(later):
                 break
             if apart > neighbours:
-                crowded = np.unique(node[np.concatenate([later, later - apart])])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(crowded), pa.nulls(len(crowded), pa.int64()), pa.nulls(len(crowded), pa.float64())],
-                    names=["a", "b", "alike"])
+                yield crowded(np.unique(node[np.concatenate([later, later - apart])]))
                 break
             alike = (sketch[later] == sketch[later - apart]).mean(axis=1)
             keep = alike >= least
@@ -154,6 +159,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch], neighbours: int, least: float
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b)), pa.array(alike[keep])],
                 names=["a", "b", "alike"])
+    if held is not None:
+        yield crowded(held["node"].to_numpy())
 
 
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,12 +265,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 .select("node", "shingles").dropDuplicates(["node"]))
 
     def across_groups(some: DataFrame) -> DataFrame:
-        """All candidates of different groups in regions of more than ``NEAR`` + 1 sets."""
+        """All candidates of different groups that share a region."""
         placed = stored(some.select("node", "signature", "root")
                         .mapInArrow(_places, "place int, region long, node long, root long"), "regions")
         sizes = (placed.groupBy("region", "root").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy("region").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("largest"))
-                 .where("n > largest.n").where(F.col("n") > NEAR + 1)
+                 .where("n > largest.n")
                  .select("region", F.col("largest.root").alias("largest"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
                          F.ceil((F.col("n") - F.col("largest.n")) / BLOCK).alias("parts")))
         mixed = placed.join(sizes, "region")

@@ -9,13 +9,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from paysift.llm.decontamination import benchmark_matches, is_contaminated
 from paysift.llm.elias_fano import EliasFano, encode
-from paysift.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from paysift.llm.near_duplicates import _neighbours, drop_near_duplicates, near_duplicates
 from paysift.llm.quality import score_quality, train_quality
 from paysift.llm.token_counts import token_counts
 from paysift.llm.token_store import TokenFile, read_token_files, write_token_files
@@ -118,6 +119,25 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, size, near,
         {d for i, (d, _) in enumerate(docs) if d is not None and d == lowest[find(i)]})
 
 
+def test_near_duplicates_at_both_ends_of_a_region(spark):
+    """Made-up words, chosen so that the only regions of the first two texts hold all four, and those two stand outside."""
+    docs = []
+    for i in (233, 3909, 4229, 4339):
+        docs += [(10 * i, f"x{i} y{i} p{i}"), (10 * i + 1, f"x{i} y{i} q{i}"), (10 * i + 2, f"x{i} r{i}"), (10 * i + 3, f"x{i} s{i}")]
+    rows = near_duplicates(spark.createDataFrame(docs, DOCS), shingle_words=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {d: d - 1 if d % 10 == 1 else d for d, _ in docs}
+
+
+@pytest.mark.parametrize("batches", [[9], [1, 1, 7], [2]])
+def test_sets_at_the_edge_of_a_task_are_compared_again(batches):
+    """Their region may go on in another task."""
+    ends = np.cumsum(batches)
+    parts = [pa.RecordBatch.from_pydict({"region": list(range(a, b)), "deeper": [b""] * (b - a), "node": list(range(a, b)),
+                                         "sketch": [b"x"] * (b - a)}) for a, b in zip(ends - batches, ends)]
+    found = {a for x in _neighbours(iter(parts), 2, 0.5) for a, b in zip(x.column(0).to_pylist(), x.column(1).to_pylist()) if b is None}
+    assert found == {*range(min(3, ends[-1])), *range(max(0, ends[-1] - 3), ends[-1])}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.decontamination import benchmark_matches, is_contaminated
+from paysift.llm.infilling import fill_in_middle, original_text
 from paysift.llm.labels import in_fold
+from paysift.llm.licenses import scan_licenses
 from paysift.llm.mixing import mix_sources
 from paysift.llm.near_duplicates import near_duplicates
 from paysift.llm.nearest import encode_vectors, nearest
 from paysift.llm.quality import score_quality, train_quality
+from paysift.llm.repetition import collapse_repetition
 from paysift.llm.sharding import assign_shards
 from paysift.llm.tables import stored
 from paysift.llm.token_counts import token_counts
@@ -32,6 +35,8 @@ PREDICTED = 0.3  #: score from which a text counts as labelled 1
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
              Rule("block", "net", "/es/"), Rule("block", "net", "/fr/")]
 
+LICENSE_PHRASES = ["mit license", "apache license", "general public license"]  #: counted apart from other notices
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -109,3 +114,36 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judge_urls(_table(spark, folder, "pages"), URL_RULES, keep=["page_id"]).select(
         "page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents name the most frequent licences, all licences they name, and how far these restrict reuse."""
+    found = scan_licenses(_table(spark, folder, "documents"), ["doc_id"])
+    base = F.filter("notices", lambda x: x.phrase.isin(LICENSE_PHRASES))
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"), F.array_max("base.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), F.col("restriction").alias("score"), "expressions")
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in documents: their number, the longest one, and checksums of all runs and of the rest."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"),
+                                                                 (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return (collapse_repetition(docs.select("doc_id", "text"), ["doc_id"]).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256")))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the example and of the restored text."""
+    made = fill_in_middle(_table(spark, folder, "documents"), keep=["doc_id"])
+    restored = original_text(F.col("example"), F.col("form"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("example").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))

@@ -68,17 +68,29 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def fit_sigmoid(margins: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that turn margins into probabilities (Platt's method, by Newton steps)."""
+    """Slope and intercept that turn margins into probabilities (Platt's method, by Newton steps).
+
+    A step is halved until it lowers the loss, so the fit can't jump past its
+    goal where margins tell the labels apart.
+    """
     hits, misses = int(y.sum()), int(len(y) - y.sum())
     if not hits or not misses:
         return 0.0, float(np.log((hits + 1) / (misses + 1)))
     goal = np.where(y == 1, (hits + 1) / (hits + 2), 1 / (misses + 2))
     x = np.stack([margins / (margins.std() + 1e-9), np.ones(len(margins))])
+
+    def loss(at: np.ndarray) -> float:
+        return float((np.logaddexp(0, at @ x) - goal * (at @ x)).sum() + 5e-4 * (at @ at))
+
     at = np.array([0.0, np.log((hits + 1) / (misses + 1))])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(at @ x, -30, 30)))
         slope = x @ (p - goal) + 1e-3 * at
         curve = (x * (p * (1 - p))) @ x.T + 1e-3 * np.eye(2)
         step = np.linalg.solve(curve, slope)
-        at -= step * min(1.0, 5 / (np.abs(step).max() + 1e-9))
+        while loss(at - step) >= loss(at) and np.abs(step).max() > 1e-9:
+            step /= 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        at = at - step
     return float(at[0] / (margins.std() + 1e-9)), float(at[1])

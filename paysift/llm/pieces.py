@@ -15,7 +15,7 @@ from functools import cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Encoding, Token, Tokenizer
 
 #: Unicode's white space, which Python's own \s exceeds by four control characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -46,10 +46,11 @@ class PieceCache:
     Once ``CACHE_PIECES`` are known, they become the older generation and a new
     one begins; pieces still in use move over, and the rest is forgotten at the
     next change. With ``fold``, for vocabularies without upper case, pieces that
-    differ in the case of A-Z are one.
+    differ in the case of A-Z are one, and pieces of a-z alone go straight to the
+    model, since such a tokenizer neither changes nor divides them.
     """
 
-    def __init__(self, path: str, pattern: str, value: Callable[[Encoding], object], fold: bool = False):
+    def __init__(self, path: str, pattern: str, value: Callable[[Encoding | list[Token]], object], fold: bool = False):
         self.tokenizer = load_tokenizer(path)
         self.find = re.compile(pattern).findall
         self.value = value
@@ -73,13 +74,18 @@ class PieceCache:
         missing = set().union(*filter(None, pieces)).difference(self.known)
         again = missing & self.older.keys()
         self.known.update((piece, self.older[piece]) for piece in again)
-        missing = list(missing - again)
+        missing -= again
+        if self.fold:
+            words = [piece for piece in missing if piece.isascii() and piece.isalpha()]
+            self.known.update(zip(words, map(self.value, map(self.tokenizer.model.tokenize, words))))
+            missing.difference_update(words)
+        missing = list(missing)
         self.known.update(zip(missing, self.encode(missing)))
         get = self.known.__getitem__
         return [self.encode([text.as_py()]) if own is None else map(get, own) for text, own in zip(texts, pieces)]
 
 
 @cache
-def worker_cache(path: str, pattern: str, value: Callable[[Encoding], object], fold: bool = False) -> PieceCache:
+def worker_cache(path: str, pattern: str, value: Callable[[Encoding | list[Token]], object], fold: bool = False) -> PieceCache:
     """The cache of this Python worker, which serves one task after another."""
     return PieceCache(path, pattern, value, fold)

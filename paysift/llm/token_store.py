@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding
+from tokenizers import Encoding, Token
 
 from paysift.llm import elias_fano
 from paysift.llm.elias_fano import EliasFano
@@ -72,12 +72,16 @@ class TokenFile:
         return self.ids[self.bounds[i]:self.bounds[i + 1]]
 
 
-def _two_bytes(encoded: Encoding) -> bytes:
-    return array("H", encoded.ids).tobytes()
+def _ids(encoded: Encoding | list[Token]) -> list[int]:
+    return encoded.ids if isinstance(encoded, Encoding) else [token.id for token in encoded]
 
 
-def _four_bytes(encoded: Encoding) -> bytes:
-    return array("I", encoded.ids).tobytes()
+def _two_bytes(encoded: Encoding | list[Token]) -> bytes:
+    return array("H", _ids(encoded)).tobytes()
+
+
+def _four_bytes(encoded: Encoding | list[Token]) -> bytes:
+    return array("I", _ids(encoded)).tobytes()
 
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, width: int,

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift.llm.infilling import fill_in_middle, original_text
+from paysift.llm.labels import fit_sigmoid
 from paysift.llm.licenses import NOTICES, evaluate, scan_licenses
 from paysift.llm.repetition import collapse_repetition, find_runs
 from tests.llm.test_text_operators import DOCS, odd_texts
@@ -131,3 +132,15 @@ def test_infilling_examples_give_the_text_back(spark, unit):
 def test_markers_must_be_told_apart(spark):
     with pytest.raises(ValueError):
         fill_in_middle(spark.createDataFrame([], DOCS), markers=("aba", "c", "d"))
+
+
+@pytest.mark.parametrize("rows", [60, 600, 2400])
+def test_scores_rise_with_margins_when_few_texts_are_labelled_one(rows):
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        y = (rng.random(rows) < 0.05).astype(int)
+        y[0] = 1
+        margins = np.where(y == 1, rng.normal(5, 0.5, rows), rng.normal(-3, 0.5, rows))
+        slope, intercept = fit_sigmoid(margins, y)
+        scores = 1 / (1 + np.exp(-(slope * margins + intercept)))
+        assert slope > 0 and scores[y == 1].min() > 0.3 > scores[y == 0].max()

@@ -23,6 +23,7 @@ from paysift.plans.rules import RULE_CTES
 from paysift.session import new_run_dir, path_exists
 from paysift.sources import csv_files, store, tables
 from paysift.streaming.consumer import ChunkConsumer, ConsumerState
+from paysift.streaming.publications import next_offset, publish
 
 # ---------------------------------------------------------------- ingest
 
@@ -112,25 +113,32 @@ def export_pending(spark: SparkSession, log: DataFrame, out_dir: str, state_dir:
                    size: int = 50) -> DataFrame:
     """Export unexported findings as CSV files of at most ``size`` rows and mark them.
 
-    The run first records its plan (ids and file numbers), then writes the
-    files, then records the ids as exported. A run stopped before the last
-    step is finished from its plan on the next call, rewriting the same
-    folder, so no finding is exported twice or skipped.
+    A run records its plan (ids and file numbers), writes the files, and then
+    records the ids as exported. If a run stopped before that last step, its plan
+    is carried out first, rewriting the same folder, and then whatever else is
+    pending is exported. So nothing is exported twice or left over. Returns the rows
+    exported by this call; file numbers count on from those of a finished plan.
     """
     plans, marks = f"{state_dir}/plans", f"{state_dir}/exported"
-    planned, done = store.part_numbers(spark, plans), set(store.part_numbers(spark, marks))
-    unfinished = [n for n in planned if n not in done]
-    if unfinished:
-        number = unfinished[0]
+
+    def carry_out(number: int) -> DataFrame:
         plan = spark.read.parquet(store.part_path(plans, number))
-    else:
-        number = store.next_part(spark, plans)
-        exported = store.read_table(spark, marks, schemas.IDS_SCHEMA)
-        pending = log.where(~F.col("uploaded_to_s3")).join(exported, "id", "left_anti")
-        plan = spark.read.parquet(store.write_part(D.export_batches(pending, size), plans, number))
-    csv_files.write_detection_files(plan, f"{out_dir}/run={number:05d}")
-    store.write_part(plan.select("id"), marks, number)
-    return plan.drop("_rank")
+        csv_files.write_detection_files(plan, f"{out_dir}/run={number:05d}")
+        store.write_part(plan.select("id"), marks, number)
+        return plan
+
+    done = set(store.part_numbers(spark, marks))
+    resumed = [carry_out(n) for n in store.part_numbers(spark, plans) if n not in done]
+    exported = store.read_table(spark, marks, schemas.IDS_SCHEMA)
+    pending = log.where(~F.col("uploaded_to_s3")).join(exported, "id", "left_anti")
+    files = max((plan.agg(F.coalesce(F.max("file_no"), F.lit(0))).first()[0] for plan in resumed), default=0)
+    number = store.next_part(spark, plans)
+    batches = D.export_batches(pending, size)
+    store.write_part(batches.withColumn("file_no", (F.col("file_no") + files).cast("int")), plans, number)
+    out = carry_out(number)
+    for plan in resumed:
+        out = plan.unionByName(out)
+    return out.drop("_rank")
 
 
 def detection_export_run(spark: SparkSession, data_dir: str, size: int = 50,
@@ -200,24 +208,30 @@ def publish_from_offset(spark: SparkSession, data_dir: str, size: int, work_dir:
                         now=None) -> DataFrame:
     """Publish feed lines past the saved offset as chunks, then save the new offset.
 
-    Files go to a folder named for the starting offset, so a rerun after a
-    stop rewrites the same files; the progress row is appended only after the
-    files exist. Returns the published lines with chunk_no, line_in_chunk and
-    ordinal.
+    A run stopped between the publication log and the progress row is finished
+    first: the log holds the offset after each chunk. Returns the published lines
+    with chunk_no, line_in_chunk and ordinal.
     """
     progress_path = f"{work_dir}/progress"
-    progress = progress_with(spark, data_dir, progress_path)
-    saved = D.latest_progress(progress, F.lit(None)).select("last_processed_row").first()[0]
-    lines = chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size)
-    csv_files.write_chunk_files(lines, f"{work_dir}/chunks/from={saved}")
-    published = max(0, tables.payment_feed(spark, data_dir, ["chunk_id"]).count() - saved)
-    if published:
-        next_row = progress.select(
+
+    def save(offset: int) -> None:
+        next_row = progress_with(spark, data_dir, progress_path).select(
             (F.coalesce(F.max("id"), F.lit(0)) + 1).cast("long").alias("id"),
-            F.lit(saved + published).cast("long").alias("last_processed_row"),
+            F.lit(offset).cast("long").alias("last_processed_row"),
             (F.localtimestamp() if now is None else F.lit(now).cast("timestamp_ntz"))
             .alias("updated_at"))
         store.write_part(next_row, progress_path, store.next_part(spark, progress_path))
+
+    progress = progress_with(spark, data_dir, progress_path)
+    saved = D.latest_progress(progress, F.lit(None)).select("last_processed_row").first()[0]
+    logged = next_offset(spark, work_dir)
+    if logged > saved:
+        save(logged)
+        saved = logged
+    lines = chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size)
+    end = publish(spark, lines, saved, work_dir).agg(F.max("next_row")).first()[0]
+    if end is not None:
+        save(end)
     return lines
 
 

@@ -77,19 +77,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/paysift/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """A path and its file system, as the session's Hadoop configuration gives it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists."""
+    hpath, fs = _hadoop(spark, path)
     return bool(fs.exists(hpath))
 
 
+def new_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, unless it exists."""
+    hpath, fs = _hadoop(spark, path)
+    fs.mkdirs(hpath)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist."""
+    hpath, fs = _hadoop(spark, path)
+    if not fs.rename(hpath, _hadoop(spark, target)[0]):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when it is absent)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())

@@ -7,7 +7,7 @@ asks for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,31 +79,21 @@ def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(h).alias(c) for c, h in zip(schemas.FEED_SOURCE_COLUMNS, schemas.FEED_CSV_HEADER)])
 
 
-def stream_chunk_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """A stream over the producer's chunk files; ``landed_lines`` completes each micro-batch."""
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in schemas.FEED_CSV_HEADER])
-    return (spark.readStream.options(**CSV_READ_OPTIONS).schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true").csv(path)
-            .select("*", F.col("_metadata.file_path").alias("_file"),
-                    F.col("_metadata.file_modification_time").alias("_written")))
-
+def read_published_chunks(spark: SparkSession, root: str, published: DataFrame) -> DataFrame:
+    """Feed lines of the chunk files that ``published`` lists (folder under ``root``, chunk_no, landed_at).
 
-def landed_lines(batch: DataFrame) -> DataFrame:
-    """Lines of a micro-batch of chunk files, with chunk_id, line_no and landed_at from the files.
-
-    A chunk's id is the offset at which its publication starts plus its number
-    there, so ids rise in feed order. All chunks of a publication land at the
-    time of its newest file in the batch, which keeps them in that order.
+    chunk_id is the chunk's number and line_no the line in its file. Each file is
+    read whole by one task, so its lines have rising ids.
     """
-    lines = batch.withColumn("_id", F.monotonically_increasing_id())
-    start = F.coalesce(F.regexp_extract("_file", r"/from=(\d+)/", 1).try_cast("long"), F.lit(0))
-    files = (lines.groupBy("_file").agg(F.min("_id").alias("_first"), F.max("_written").alias("_written"))
-             .withColumn("_from", start)
-             .withColumn("chunk_id", F.col("_from") + F.regexp_extract("_file", r"/chunk_no=(\d+)/", 1).cast("long")))
-    landed = files.groupBy("_from").agg(F.max("_written").cast("timestamp_ntz").alias("landed_at"))
-    return lines.drop("_written").join(files.join(landed, "_from"), "_file").select(
+    folders = [f"{root}/{r.folder}" for r in published.select("folder").collect()]  # as many as the caller lists
+    schema = T.StructType([T.StructField(h, T.StringType()) for h in schemas.FEED_CSV_HEADER])
+    lines = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(folders).select(
+        "*", F.regexp_extract(F.col("_metadata.file_path"), r"(from=\d+/chunk_no=\d+)/[^/]*$", 1).alias("folder"),
+        F.monotonically_increasing_id().alias("_id"))
+    before = F.min("_id").over(Window.partitionBy("folder"))
+    return lines.withColumn("line_no", (F.col("_id") - before + 1).cast("int")).join(F.broadcast(published), "folder").select(
         *[F.col(h).alias(c) for c, h in zip(schemas.FEED_SOURCE_COLUMNS, schemas.FEED_CSV_HEADER)],
-        "chunk_id", (F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"), "landed_at")
+        F.lit(None).cast("string").alias("terminal_ref"), F.col("chunk_no").alias("chunk_id"), "line_no", "landed_at")
 
 
 def write_detection_files(batches: DataFrame, path: str) -> None:

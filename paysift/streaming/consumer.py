@@ -1,11 +1,14 @@
 """The streaming consumer: ingest landed chunks, keep the summary current, detect, export.
 
 Landed chunk files are read with Structured Streaming's file source, oldest
-first, a bounded number of files per micro-batch. Each micro-batch runs one
+first, a bounded number of files per micro-batch. (``streaming.publications``
+feeds it the producer's files in the order of their publication.) The stream's
+state holds every transaction id seen so far, so which ids of a micro-batch are
+new is a look-up per id, however many are stored. Each micro-batch runs one
 ``foreachBatch`` call that:
 
 1. drops chunks already processed (a chunk read again changes nothing);
-2. stores transaction ids not stored yet, the first arrival winning (ingest);
+2. stores the new transaction ids, the first arrival winning (ingest);
 3. writes the summary of the new rows as a delta of the customer-merchant
    summary, and every ``summary_compact_every`` batches a compacted full
    version, so a batch writes in proportion to its own size (summary);
@@ -24,11 +27,15 @@ watermark: every row counts whenever it arrives.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 from paysift import schemas
 from paysift.functions.ordinals import with_ordinal
@@ -43,7 +50,8 @@ from paysift.sources import csv_files, store
 ALL_STAGES = frozenset({"ingest", "summary", "detect", "export", "quality", "lines", "histogram"})
 
 STORED_SCHEMA = T.StructType(list(schemas.TRANSACTIONS_SCHEMA.fields) + [
-    T.StructField("chunk_id", T.LongType()), T.StructField("pos", T.LongType())])
+    T.StructField("chunk_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("pos", T.LongType())])
 CHUNKS_SCHEMA = T.StructType([T.StructField("chunk_id", T.LongType()),
                               T.StructField("landed_at", T.TimestampNTZType()),
                               T.StructField("pos", T.LongType())])
@@ -72,7 +80,7 @@ class ConsumerState:
 
     def __getattr__(self, name: str) -> str:
         if name in {"chunks", "transactions", "summary", "summary_delta", "hits", "findings",
-                    "exported",
+                    "exported", "new_ids", "inbox",
                     "quality", "lines", "histogram"}:
             return f"{self.root}/{name}"
         raise AttributeError(name)
@@ -88,9 +96,13 @@ class ConsumerState:
 
 @dataclass
 class ChunkConsumer:
-    """The ``foreachBatch`` function of the consumer stream."""
+    """The ``foreachBatch`` function of the consumer stream.
+
+    ``weights`` may be a function that gives the weights as they stood at a time; a
+    micro-batch then uses those of its last landing.
+    """
     state: ConsumerState
-    weights: DataFrame | None = None
+    weights: DataFrame | Callable[[dt.datetime], DataFrame] | None = None
     base_log: DataFrame | None = None
     stages: frozenset = field(default_factory=lambda: ALL_STAGES)
     export_size: int = 50
@@ -98,7 +110,22 @@ class ChunkConsumer:
     rule_params: dict = field(default_factory=dict)
     summary_compact_every: int = 8
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def consume_files(self, keys: DataFrame, batch_id: int) -> None:
+        """Process the files of a micro-batch, given its keys as ``unseen_keys`` makes them."""
+        spark = keys.sparkSession
+        shared_dir(spark)
+        keys = spark.read.parquet(store.write_part(keys, self.state.new_ids, int(batch_id)))
+        files = [unquote(r.key) for r in keys.where("of_file").select("key").collect()]  # one a landed file
+        lines = (spark.read.schema(schemas.FEED_SCHEMA).parquet(*sorted(files)) if files
+                 else spark.createDataFrame([], schemas.FEED_SCHEMA))
+        self(lines, batch_id, keys.where("not of_file").select("key"))
+
+    def __call__(self, batch: DataFrame, batch_id: int, new_ids: DataFrame | None = None) -> None:
+        """Process the lines of a micro-batch.
+
+        ``new_ids`` (key) are the ids that no earlier batch had. Without them, the
+        ids of all stored transactions are read to find out.
+        """
         # The batch is read straight from its files each time a step needs it:
         # a columnar re-read is cheaper than caching, and a replay after a
         # failure reads the same files.
@@ -124,16 +151,23 @@ class ChunkConsumer:
         if not self.stages & {"ingest", "summary", "detect", "export", "histogram"}:
             return
 
-        stored = store.read_table(spark, s.transactions, STORED_SCHEMA, below=b)
         firsts = first_arrivals(lines.select(*schemas.FEED_SOURCE_COLUMNS, "chunk_id", "line_no",
                                              "landed_at"))
-        known = stored.select("transaction_id").join(lines.select("transaction_id"),
-                                                     "transaction_id", "left_semi")
-        fresh = (normalize_transactions(firsts.join(known, "transaction_id", "left_anti"), batch_time)
+        if new_ids is None:
+            stored = store.read_table(spark, s.transactions, STORED_SCHEMA, below=b)
+            known = stored.select("transaction_id").join(lines.select("transaction_id"),
+                                                         "transaction_id", "left_semi")
+            unseen = firsts.join(known, "transaction_id", "left_anti")
+        else:
+            unseen = firsts.join(new_ids, F.col("transaction_id").eqNullSafe(F.col("key")), "left_semi")
+        fresh = (normalize_transactions(unseen, batch_time)
                  .join(positions.select("chunk_id", "pos"), "chunk_id")
-                 .select(*schemas.TRANSACTION_COLUMNS, "chunk_id", "pos"))
+                 .select(*schemas.TRANSACTION_COLUMNS, "chunk_id", "line_no", "pos"))
         store.write_part(fresh, s.transactions, b)
         new_rows = spark.read.parquet(store.part_path(s.transactions, b))
+        if new_ids is not None and new_rows.count() < new_ids.count():
+            raise ValueError("a chunk processed earlier came again with new transactions: "
+                             "all lines of a chunk must land in one file")
 
         if "histogram" in self.stages:
             hist = new_rows.groupBy(amount_band().alias("amount_range")).agg(
@@ -152,11 +186,15 @@ class ChunkConsumer:
 
         base_log = self.base_log if self.base_log is not None else \
             spark.createDataFrame([], schemas.FINDING_LOG_SCHEMA)
-        weights = self.weights if self.weights is not None else \
-            spark.createDataFrame([], schemas.WEIGHTS_SCHEMA)
+        changing = callable(self.weights)
+        if changing:
+            weights = self.weights(positions.agg(F.max("landed_at")).first()[0])
+        else:
+            weights = self.weights if self.weights is not None else \
+                spark.createDataFrame([], schemas.WEIGHTS_SCHEMA)
         emitted = store.read_table(spark, s.findings, FINDINGS_SCHEMA, below=b)
-        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights, **self.rule_params),
-                                 base_log, emitted)
+        hits = prefix.unreported(prefix.first_hits(prev, new_rows, weights, new_weights=changing,
+                                                   **self.rule_params), base_log, emitted)
         # The hit search reads the whole summary; write its (small) result once.
         store.write_part(hits, s.hits, b)
         hits = spark.read.parquet(store.part_path(s.hits, b))
@@ -224,22 +262,34 @@ def summary_as_of(spark: SparkSession, state: ConsumerState,
     return out, base_no
 
 
+def unseen_keys(lines: DataFrame) -> DataFrame:
+    """Of a stream of landed lines, the transaction ids that no line had before, and the files read.
+
+    Columns: of_file, key. Spark keeps the keys in its state store, so a
+    micro-batch costs in proportion to its own lines.
+    """
+    of_id = F.struct(F.lit(False).alias("of_file"), F.col("transaction_id").alias("key"))
+    of_file = F.struct(F.lit(True).alias("of_file"), F.col("_metadata.file_path").alias("key"))
+    first_row = F.col("_metadata.row_index") == 0
+    return (lines.select(F.explode(F.when(first_row, F.array(of_id, of_file)).otherwise(F.array(of_id))).alias("k"))
+            .select("k.*").dropDuplicates(["of_file", "key"]))
+
+
+def consumer_stream(spark: SparkSession, landing_dir: str, consumer: ChunkConsumer,
+                    files_per_batch: int | None = None) -> DataStreamWriter:
+    """The consumer over Parquet files with the feed's columns, ready to be started."""
+    stream = spark.readStream.schema(schemas.FEED_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return (unseen_keys(stream.parquet(landing_dir)).writeStream.foreachBatch(consumer.consume_files)
+            .option("checkpointLocation", consumer.state.checkpoint))
+
+
 def run_consumer(spark: SparkSession, landing_dir: str, consumer: ChunkConsumer,
-                 files_per_batch: int = 256, file_format: str = "parquet") -> None:
+                 files_per_batch: int = 256) -> None:
     """Process every chunk file landed so far, then stop (restartable from the checkpoint).
 
-    Files are taken oldest first, ``files_per_batch`` per micro-batch: Parquet
-    files with the feed's columns, or with ``file_format`` csv the producer's
-    chunk files. Chunks of one publication keep their order within a micro-batch.
+    Files are taken oldest first, ``files_per_batch`` per micro-batch. All lines of
+    a chunk must be in one file.
     """
-    if file_format == "csv":
-        stream = csv_files.stream_chunk_files(spark, landing_dir, files_per_batch)
-        process = lambda batch, number: consumer(csv_files.landed_lines(batch), number)
-    else:
-        stream = (spark.readStream.schema(schemas.FEED_SCHEMA).format(file_format)
-                  .option("maxFilesPerTrigger", files_per_batch).load(landing_dir))
-        process = consumer
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", consumer.state.checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    consumer_stream(spark, landing_dir, consumer, files_per_batch).trigger(availableNow=True).start().awaitTermination()

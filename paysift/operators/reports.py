@@ -177,9 +177,13 @@ def missing_data(transactions: DataFrame) -> DataFrame:
 
 
 def overall_counts(transactions: DataFrame) -> DataFrame:
-    """One row: rows, distinct customer ids and distinct merchant ids."""
-    return transactions.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
+    """One row: rows, distinct customer ids and distinct merchant ids.
+
+    Rows are reduced to pairs first, so the distinct counts multiply only those.
+    """
+    pairs = transactions.groupBy("customer_id", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("merchant_id").alias("unique_merchants"))
 
@@ -220,15 +224,20 @@ def merchant_report(transactions: DataFrame, log: DataFrame,
 
 
 def customer_report(transactions: DataFrame, weights: DataFrame) -> DataFrame:
-    """One row per customer id: name spellings, activity, spend, known weights, date range."""
-    per_id = transactions.groupBy("customer_id").agg(
+    """One row per customer id: name spellings, activity, spend, known weights, date range.
+
+    Rows are reduced per name and merchant first, so the distinct counts multiply only those.
+    """
+    per_name = transactions.groupBy("customer_id", "customer_name", "merchant_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("transaction_amount").alias("s"),
+        F.count("transaction_amount").alias("na"), F.min("transaction_date").alias("first_date"),
+        F.max("transaction_date").alias("last_date"))
+    per_id = per_name.groupBy("customer_id").agg(
         F.count_distinct("customer_name").alias("name_variants"),
-        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("n").alias("total_transactions"),
         F.count_distinct("merchant_id").alias("merchants_used"),
-        F.sum("transaction_amount").alias("s"),
-        F.count("transaction_amount").alias("na"),
-        F.min("transaction_date").alias("first_date"),
-        F.max("transaction_date").alias("last_date"))
+        F.sum("s").alias("s"), F.sum("na").alias("na"),
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
     typed = weights.groupBy("customer_id").agg(F.count(F.lit(1)).alias("weighted_types"))
     return per_id.join(typed, "customer_id", "left").select(
         "customer_id", "name_variants", "total_transactions", "merchants_used",

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
+from paysift.functions.joins import join_frequent_keys_apart
 from paysift.functions.stats import interpolated_percentiles
 from paysift.session import shared_dir
 
@@ -52,10 +53,10 @@ def eligible_transactions(transactions: DataFrame, summary: DataFrame,
 def join_importance(transactions: DataFrame, weights: DataFrame) -> DataFrame:
     """Each transaction with the current weight of its (customer_id, transaction_type), else 0.00.
 
-    Neither side is forced to broadcast: the weight snapshot grows with the
-    customers, so adaptive execution chooses from the measured size.
+    Blank customer ids may hold much of all rows, so frequent keys are joined apart.
     """
-    return (transactions.join(weights, ["customer_id", "transaction_type"], "left")
+    return (join_frequent_keys_apart(transactions.select("transaction_id", "customer_id", "merchant_id", "transaction_type"),
+                                     weights, ["customer_id", "transaction_type"])
             .select("transaction_id", "customer_id", "merchant_id", "transaction_type",
                     F.coalesce("weightage", F.lit(0).cast(schemas.WEIGHT_TYPE))
                     .cast(schemas.WEIGHT_TYPE).alias("weightage")))

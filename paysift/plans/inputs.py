@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paysift import schemas
 from paysift.operators.ingest import stored_transactions, weight_snapshot
 from paysift.operators.summary import customer_merchant_summary
-from paysift.session import shared_dir
+from paysift.session import new_run_dir, shared_dir
 from paysift.sources import store, tables
 
 #: Folders under a jobs' working folder: appended findings, and ids marked as exported.
@@ -37,6 +37,18 @@ def stored(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     return stored_transactions(feed, feed_clock(spark, data_dir) if now is None else now)
 
 
+def stored_once(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The stored transactions (or ``columns`` of them) as a table under the shared folder.
+
+    For plans that read them more than once: the feed is deduplicated once, and each
+    reader loads only its own columns.
+    """
+    rows = stored(spark, data_dir).select(*(columns or schemas.TRANSACTION_COLUMNS))
+    path = new_run_dir(spark, "stored")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, lineage cut.
 

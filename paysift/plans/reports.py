@@ -66,7 +66,8 @@ def gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3, k: int = 20) -> DataFrame:
     """The largest amounts beyond mean + sigmas sample deviations."""
-    return P.amount_outliers(inputs.stored(spark, data_dir), sigmas, k)
+    columns = ["transaction_id", "customer_name", "merchant_id", "transaction_amount", "transaction_type"]
+    return P.amount_outliers(inputs.stored_once(spark, data_dir, columns), sigmas, k)
 
 
 def missing_data(spark: SparkSession, data_dir: str) -> DataFrame:

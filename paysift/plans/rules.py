@@ -8,6 +8,7 @@ serve as reference queries in the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysift.operators import rules as R
 from paysift.operators.ingest import ARRIVAL, first_arrivals
@@ -30,13 +31,15 @@ def eligible_merchants(spark: SparkSession, data_dir: str,
 def eligible_transactions(spark: SparkSession, data_dir: str,
                           min_merchant_tx: int = R.MIN_MERCHANT_TX) -> DataFrame:
     """Stored transactions at merchants that pass the UPGRADE size test."""
-    tx = inputs.stored(spark, data_dir)
-    return R.eligible_transactions(tx, inputs.summary(spark, data_dir, True), min_merchant_tx)
+    tx = inputs.stored_once(spark, data_dir)
+    sizes = tx.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("rows"))
+    return R.eligible_transactions(tx, sizes, min_merchant_tx)
 
 
 def join_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored transaction with its current weight, 0.00 when none."""
-    return R.join_importance(inputs.stored(spark, data_dir), inputs.weights(spark, data_dir))
+    columns = ["transaction_id", "customer_id", "merchant_id", "transaction_type"]
+    return R.join_importance(inputs.stored_once(spark, data_dir, columns), inputs.weights(spark, data_dir, True))
 
 
 def customer_profile(spark: SparkSession, data_dir: str,

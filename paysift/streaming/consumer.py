@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysift import schemas
+from paysift.functions.distinct import id_bits
 from paysift.functions.ordinals import with_ordinal
 from paysift.operators import findings as D
 from paysift.operators import prefix
@@ -47,7 +48,7 @@ from paysift.operators.summary import customer_merchant_summary, merge_summaries
 from paysift.session import shared_dir
 from paysift.sources import csv_files, store
 
-ALL_STAGES = frozenset({"ingest", "summary", "detect", "export", "quality", "lines", "histogram"})
+ALL_STAGES = frozenset({"ingest", "summary", "detect", "export", "quality", "lines", "histogram", "totals"})
 
 STORED_SCHEMA = T.StructType(list(schemas.TRANSACTIONS_SCHEMA.fields) + [
     T.StructField("chunk_id", T.LongType()), T.StructField("line_no", T.IntegerType()),
@@ -69,6 +70,7 @@ QUALITY_SCHEMA = T.StructType([
       ["lines", "missing_customer", "missing_merchant", "bad_amount", "bad_date"]]])
 LINES_SCHEMA = T.StructType([T.StructField("transaction_id", T.StringType()),
                              T.StructField("lines", T.LongType())])
+TOTALS_SCHEMA = T.StructType([T.StructField("transactions", T.LongType())])
 HISTOGRAM_SCHEMA = T.StructType([T.StructField("amount_range", T.StringType()),
                                  T.StructField("count", T.LongType())])
 
@@ -81,7 +83,7 @@ class ConsumerState:
     def __getattr__(self, name: str) -> str:
         if name in {"chunks", "transactions", "summary", "summary_delta", "hits", "findings",
                     "exported", "new_ids", "inbox",
-                    "quality", "lines", "histogram"}:
+                    "quality", "lines", "histogram", "totals", "ids"}:
             return f"{self.root}/{name}"
         raise AttributeError(name)
 
@@ -148,7 +150,7 @@ class ChunkConsumer:
             counts = (lines.select("transaction_id", "chunk_id", "line_no").distinct()
                       .groupBy("transaction_id").agg(F.count(F.lit(1)).alias("lines")))
             store.write_part(counts, s.lines, b)
-        if not self.stages & {"ingest", "summary", "detect", "export", "histogram"}:
+        if not self.stages & {"ingest", "summary", "detect", "export", "histogram", "totals"}:
             return
 
         firsts = first_arrivals(lines.select(*schemas.FEED_SOURCE_COLUMNS, "chunk_id", "line_no",
@@ -173,6 +175,9 @@ class ChunkConsumer:
             hist = new_rows.groupBy(amount_band().alias("amount_range")).agg(
                 F.count(F.lit(1)).alias("count"))
             store.write_part(hist, s.histogram, b)
+        if "totals" in self.stages:
+            store.write_part(new_rows.agg(F.count(F.lit(1)).alias("transactions")), s.totals, b)
+            store.write_part(id_bits(new_rows, ["customer_id", "merchant_id"]), s.ids, b)
         if not self.stages & {"summary", "detect", "export"}:
             return
 

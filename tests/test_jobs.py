@@ -148,3 +148,17 @@ def test_detection_export_and_reports_share_one_log(spark, sf001):
     assert jobs.detection_export_run(spark, sf001, work_dir=work).count() == pending
     assert log_reports.pending_count(spark, sf001, work).first()[0] == 0
     assert jobs.detection_export_run(spark, sf001, work_dir=work).count() == 0
+
+
+def test_export_after_a_stop_also_takes_newer_findings(spark, sf001):
+    root = fresh_dir()
+    log = spark.read.parquet(f"{sf001}/finding_log.parquet").select(*schemas.FINDING_LOG_COLUMNS)
+    from paysift.operators.findings import export_batches
+    store.write_part(export_batches(log.where(~F.col("uploaded_to_s3")), 50), f"{root}/state/plans", 0)
+    newer = log.limit(7).withColumn("id", F.col("id") + 1_000_000).withColumn("uploaded_to_s3", F.lit(False))
+    grown = log.unionByName(newer)
+    ids = [r.id for r in jobs.export_pending(spark, grown, f"{root}/files", f"{root}/state", 50).collect()]
+    assert sorted(ids) == sorted(r.id for r in grown.where(~F.col("uploaded_to_s3")).collect())
+    assert jobs.export_pending(spark, grown, f"{root}/files", f"{root}/state", 50).count() == 0
+    marked = store.read_table(spark, f"{root}/state/exported", schemas.IDS_SCHEMA)
+    assert marked.count() == marked.distinct().count() == len(ids)

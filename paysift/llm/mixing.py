@@ -148,7 +148,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, starts: t
     rows = _beside(rows, curve.withColumnsRenamed({"source": "_s"}),
                    F.col("_source").eqNullSafe(F.col("_s")) & (_range(F.col("_hash")) == F.col("range")))
     once_more = F.exists("fills", lambda fill: (F.col("_hash") <= fill["upto"]) & (F.col("size") <= fill["gap"]))
-    copies = F.col("passes") + F.when(once_more, 1).otherwise(0)
+    # Rows without words fit into no gap at all, so even a source that is taken in full would take them again.
+    copies = F.least(F.lit(most), F.col("passes") + F.when(once_more, 1).otherwise(0))
     # Words of the source before this row in one pass: those of earlier ranges, and a part of its own.
     inside = F.pmod(F.col("_hash"), F.lit(1 << 54)) / F.lit(float(1 << 54))
     offset = F.col("before") + inside * F.col("words")

@@ -85,7 +85,7 @@ def test_slots_follow_the_training_order(spark):
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, "w " * min(3000, int(rng.paretovariate(1.0) * 20)), rng.choice(["a", "b", "c", "d", "a", "a", None])) for i in range(3000)]
-    rows += [(None, None, "a"), (1, "", "e")]
+    rows += [(None, None, "a"), (1, "", "e"), (2, "some words", "f"), (3, " ", "f"), (4, None, "f")]
     table = spark.createDataFrame(rows, ROWS)
     mixed = mix_sources(table).cache()
     sources = mixed.groupBy("source").agg(F.first("source_size").alias("size"), F.first("target").alias("target"),

@@ -7,8 +7,9 @@ positions where it stands verbatim. Positions that cannot begin a passage are
 left out of the array: their next words must follow each other somewhere in the
 benchmark for as long as the shortest passage that starts with their first word.
 
-A benchmark larger than ``BLOCK_BYTES`` is searched in blocks, one after the
-other over each batch, so what a task holds of it is bounded.
+A benchmark larger than ``BLOCK_BYTES`` is searched in blocks. The documents and
+what was found so far are stored between two blocks, so the driver and each task
+hold one block's passages, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from paysift.llm.tables import add_columns
 from paysift.llm.words import NOT_ALPHANUMERIC, split_words, text_blocks
+from paysift.session import shared_dir
 
 WINDOW = 13  #: consecutive words that make a passage
 BLOCK_BYTES = 16 << 20
@@ -199,10 +201,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, keep: list[str] | N
     found = docs.drop(*old).withColumns({
         "items": F.lit(None).cast("array<string>"),
         "spans": F.lit(None).cast("array<struct<first:bigint,words:bigint>>")})
-    searches = [passages(names, texts, window) for names, texts in _blocks(benchmark, block_bytes)]
-    for known in searches[:-1]:
-        found = add_columns(found, _FOUND, partial(_search, known=known, window=window))
-    return add_columns(found, _FOUND, partial(_search, known=searches[-1], window=window), keep)
+    shared_dir(docs.sparkSession)
+    blocks = _blocks(benchmark, block_bytes)
+    block = next(blocks)
+    for following in blocks:
+        known = passages(*block, window)
+        found = add_columns(found, _FOUND, partial(_search, known=known, window=window)).checkpoint()
+        block = following
+    return add_columns(found, _FOUND, partial(_search, known=passages(*block, window), window=window), keep)
 
 
 def is_contaminated(share: float = 0.05):

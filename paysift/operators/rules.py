@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -134,17 +134,22 @@ def detect_upgrade(summary: DataFrame, weights: DataFrame, log: DataFrame | None
     return _finding(suppress_reported(hits, log, schemas.UPGRADE[0]), schemas.UPGRADE)
 
 
-def child_groups(summary: DataFrame, min_tx: int = MIN_TX, max_avg=MAX_AVG) -> DataFrame:
-    """(name, merchant) groups meeting the CHILD condition, with their measures.
+def many_small_purchases(min_tx: int = MIN_TX, max_avg=MAX_AVG) -> Column:
+    """The CHILD condition over a group's rows, amount_count and amount_sum.
 
     The mean test is ``sum < max_avg * count`` in exact decimals, so a true
     mean of 22.9999997 is below 23.
     """
+    return ((F.col("rows") >= min_tx) & (F.col("amount_count") > 0)
+            & (F.col("amount_sum") < F.lit(Decimal(str(max_avg))) * F.col("amount_count")))
+
+
+def child_groups(summary: DataFrame, min_tx: int = MIN_TX, max_avg=MAX_AVG) -> DataFrame:
+    """(name, merchant) groups meeting the CHILD condition, with their measures."""
     return (summary.groupBy("customer_name", "merchant_id").agg(
         F.sum("rows").alias("rows"), F.sum("amount_count").alias("amount_count"),
         F.sum("amount_sum").alias("amount_sum"))
-        .where((F.col("rows") >= min_tx) & (F.col("amount_count") > 0)
-               & (F.col("amount_sum") < F.lit(Decimal(str(max_avg))) * F.col("amount_count"))))
+        .where(many_small_purchases(min_tx, max_avg)))
 
 
 def detect_child(summary: DataFrame, log: DataFrame | None = None, min_tx: int = MIN_TX,

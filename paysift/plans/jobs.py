@@ -87,21 +87,22 @@ def latest_weights(spark: SparkSession, snapshot_root: str) -> DataFrame:
 
 
 def batch_detect_run(spark: SparkSession, data_dir: str, start=None, now=None, now_utc=None,
-                     work_dir: str | None = None) -> DataFrame:
+                     work_dir: str | None = None, summary: DataFrame | None = None) -> DataFrame:
     """Evaluate all three rules once and append the new findings to the finding log.
 
     An export or a report given the same ``work_dir`` sees them.
 
     ``now_utc`` defaults to the feed clock; ``now`` and ``start`` default to
     its India wall-clock time. The summary is materialized once and read by
-    all three rules. Returns the appended log rows; a second run appends none.
+    all three rules; a caller that has one passes it as ``summary``. Returns the appended log rows; a second run appends none.
     """
     root = work_dir or new_run_dir(spark, "findings")
     path = f"{root}/{inputs.FINDINGS}"
     now_utc = inputs.feed_clock(spark, data_dir) if now_utc is None else now_utc
     now = D.ist_now(now_utc) if now is None else now
     start = now if start is None else start
-    summary = inputs.summary(spark, data_dir, materialize=True)
+    if summary is None:
+        summary = inputs.summary(spark, data_dir, materialize=True)
     log = inputs.log(spark, data_dir, root)
     fresh = R.detect_all(summary, inputs.weights(spark, data_dir, materialize=True), log)
     rows = D.stamp_findings(fresh, log, start, now, now_utc)

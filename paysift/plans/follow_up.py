@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysift import schemas
+from paysift.functions.ordinals import running_total
 from paysift.functions.parsing import parse_amount
 from paysift.functions.stats import exact_mean
 from paysift.operators import findings as D
@@ -111,12 +112,15 @@ def upgrade_threshold_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = inputs.materialized(R.customer_profile(summary, inputs.weights(spark, data_dir), 0))
     names = (R.upgrade_evidence(profile, R.merchant_percentiles(profile)).select("merchant_id", "customer_name")
              .distinct().groupBy("merchant_id").agg(F.count(F.lit(1)).alias("upgrade_names")))
-    sizes = (summary.groupBy("merchant_id").agg(F.sum("rows").alias("total_transactions"))
-             .join(names, "merchant_id", "left").withColumn("upgrade_names", F.coalesce("upgrade_names", F.lit(0))))
-    # One row per merchant: merchants are few next to their transactions.
-    larger = Window.orderBy(F.desc("total_transactions"))
-    return sizes.withColumn("findings_at_threshold", F.sum("upgrade_names").over(larger)).select(
-        "merchant_id", "total_transactions", "upgrade_names", "findings_at_threshold")
+    sizes = inputs.materialized(
+        summary.groupBy("merchant_id").agg(F.sum("rows").alias("total_transactions"))
+        .join(names, "merchant_id", "left").withColumn("upgrade_names", F.coalesce("upgrade_names", F.lit(0))))
+    # Merchants of one size pass together, so only the sizes are put in order.
+    per_size = sizes.groupBy("total_transactions").agg(F.sum("upgrade_names").alias("of_size"))
+    larger = running_total(per_size, [F.desc("total_transactions")], "of_size", "of_larger")
+    return sizes.join(larger, "total_transactions").select(
+        "merchant_id", "total_transactions", "upgrade_names",
+        (F.col("of_larger") + F.col("of_size")).alias("findings_at_threshold"))
 
 
 def finding_recheck(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ def batch_detect_run(spark: SparkSession, data_dir: str, start=None, now=None, n
 
     ``now_utc`` defaults to the feed clock; ``now`` and ``start`` default to
     its India wall-clock time. The summary is materialized once and read by
-    all three rules; a caller that has one passes it as ``summary``. Returns the appended log rows; a second run appends none.
+    all three rules; a caller that has one passes it as ``summary``. Returns
+    the appended log rows; a second run appends none.
     """
     root = work_dir or new_run_dir(spark, "findings")
     path = f"{root}/{inputs.FINDINGS}"

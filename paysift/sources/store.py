@@ -9,6 +9,7 @@ folder again. Readers see the union of all parts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.session import list_subfolders, path_exists
@@ -34,12 +35,17 @@ def part_path(path: str, number: int) -> str:
     return f"{path}/{PART}={number:05d}"
 
 
+def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """No rows with the columns of ``schema``; Spark leaves out joins with it when it plans a query."""
+    return spark.range(1).where("false").select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                below: int | None = None) -> DataFrame:
     """All complete parts (or those numbered below ``below``) as one DataFrame; empty if none."""
     parts = [n for n in part_numbers(spark, path) if below is None or n < below]
     if not parts:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     paths = [part_path(path, n) for n in parts]
     return spark.read.schema(schema).parquet(*paths)
 

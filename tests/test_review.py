@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import unicodedata
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.plans import inputs, review, rules
 from tests.conftest import assert_same, duck
@@ -65,3 +67,18 @@ def test_standardized_detection_equals_the_rules_on_respelled_tables(spark, odd)
     got = [tuple(r) for r in review.standardized_detection(spark, odd, **LOW).collect()]
     assert len(got) == len(want) and set(got) == want
     assert {r[0] for r in got} == {"PatId1", "PatId2", "PatId3"} and any(r[3] != r[4] for r in got)
+
+
+def test_window_changes_count_a_woman_once_and_need_no_findings(spark):
+    """The days 1, 3, 4 and 20 of one woman, seen over three days, and a man on day 2."""
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    rows = spark.createDataFrame([("M1", "C1", day(n), None, True) for n in (1, 3, 4, 20)] + [("M1", "C2", day(2), None, False)],
+                                 "merchant_id string, customer_id string, at timestamp_ntz, amount decimal(15,2), female boolean")
+    changes = review._window_changes(rows, ["merchant_id"], F.make_dt_interval(F.lit(3))).collect()
+    assert len(changes) == 3 * 5
+    for asked in range(-3, 26):
+        seen = [c for c in changes if c["at"] < day(asked)]
+        before, after = (range(asked - 3, asked), range(asked, asked + 3))
+        for period, days in (("before", before), ("after", after)):
+            assert sum(c[f"transactions_{period}"] for c in seen) == len({1, 2, 3, 4, 20} & set(days))
+            assert sum(c[f"female_{period}"] for c in seen) == bool({1, 3, 4, 20} & set(days))

@@ -88,3 +88,8 @@ def assert_same(spark_df, sql: str, data_dir: str) -> int:
     g, w = rows_of(got), rows_of(want)
     assert g == w, (set(g) - set(w), set(w) - set(g))
     return len(g)
+
+
+def plan_of(df) -> str:
+    """The physical plan of a DataFrame as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

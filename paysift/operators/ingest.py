@@ -183,9 +183,14 @@ def duplicate_ids(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(feed: DataFrame) -> DataFrame:
-    """Ids sent on several lines whose raw content differs, with the chunk of the first line."""
+    """Ids sent on several lines whose raw content differs, with the chunk of the first line.
+
+    The content is compared only for ids on several lines, which are found from the keys alone.
+    """
     content = F.struct(*[F.col(c) for c in schemas.FEED_SOURCE_COLUMNS]).alias("content")
-    lines = feed.groupBy("transaction_id", "chunk_id", "line_no").agg(
+    repeated = duplicate_ids(feed).select(F.col("transaction_id").alias("_repeated"))
+    several = feed.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_repeated")), "left_semi")
+    lines = several.groupBy("transaction_id", "chunk_id", "line_no").agg(
         F.min("landed_at").alias("landed_at"), F.first(content).alias("content"))
     versions = lines.groupBy("transaction_id", "content").agg(
         F.count(F.lit(1)).alias("lines"),

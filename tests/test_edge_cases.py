@@ -17,6 +17,7 @@ from paysift.operators import ingest as I
 from paysift.operators import reports as P
 from paysift.operators import rules as R
 from paysift.operators.summary import customer_merchant_summary, merge_summaries
+from tests.conftest import plan_of
 
 NOW = "2025-01-01 00:00:00"
 
@@ -283,3 +284,14 @@ def test_weight_changes_counts_consecutive_differences(spark):
 def test_date_with_a_line_break_is_unreadable(spark, text, end):
     row = spark.range(1).select(parse_event_time(F.lit(text)).alias("good"), parse_event_time(F.lit(text + end)).alias("bad")).first()
     assert row.good is not None and row.bad is None
+
+
+def test_content_is_compared_only_for_ids_on_several_lines(spark):
+    at = dt.datetime(2024, 1, 1)
+    lines = [("A", "1", 1), ("A", "2", 2), ("B", "1", 3), ("C", "1", 4), ("C", "1", 5), (None, "1", 6), (None, "2", 7), ("D", "1", 8),
+             ("D", "1", 8)]
+    feed = spark.createDataFrame([(i, "C1", "Name", "Male", "M1", "POS", amount, "2024-01-01", None, 1, line, at)
+                                  for i, amount, line in lines], schemas.FEED_SCHEMA)
+    found = I.duplicate_conflicts(feed)
+    assert "LeftSemi" in plan_of(found)
+    assert {tuple(r) for r in found.collect()} == {("A", 2, 2, 1), (None, 2, 2, 1)}

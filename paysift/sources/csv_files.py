@@ -66,7 +66,8 @@ def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
     """Chunk files back as rows: chunk_no, line_in_chunk and the eight fields as text.
 
     Each file is read whole by one task, so its rows keep their order and
-    consecutive ids; the line number is the id minus the file's smallest id.
+    consecutive ids; the line number is the id minus the file's smallest id. Those
+    smallest ids are one row per file and go to every task, so the lines stay where they are.
     """
     schema = T.StructType([T.StructField(h, T.StringType()) for h in schemas.FEED_CSV_HEADER]
                           + [T.StructField("chunk_no", T.IntegerType())])
@@ -74,7 +75,7 @@ def read_chunk_files(spark: SparkSession, path: str) -> DataFrame:
            .select("*", F.col("_metadata.file_path").alias("_file"),
                    F.monotonically_increasing_id().alias("_id")))
     first = raw.groupBy("_file").agg(F.min("_id").alias("_first"))
-    return raw.join(first, "_file").select(
+    return raw.join(F.broadcast(first), "_file").select(
         "chunk_no", (F.col("_id") - F.col("_first") + 1).cast("int").alias("line_in_chunk"),
         *[F.col(h).alias(c) for c, h in zip(schemas.FEED_SOURCE_COLUMNS, schemas.FEED_CSV_HEADER)])
 

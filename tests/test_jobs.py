@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from paysift import schemas
 from paysift.plans import jobs, log_reports
-from paysift.sources import store
+from paysift.sources import csv_files, store
+from tests.conftest import plan_of
 
 
 def fresh_dir() -> str:
@@ -162,3 +163,17 @@ def test_export_after_a_stop_also_takes_newer_findings(spark, sf001):
     assert jobs.export_pending(spark, grown, f"{root}/files", f"{root}/state", 50).count() == 0
     marked = store.read_table(spark, f"{root}/state/exported", schemas.IDS_SCHEMA)
     assert marked.count() == marked.distinct().count() == len(ids)
+
+
+def test_lines_of_chunk_files_are_not_shuffled_to_number_them(spark, tmp_path):
+    lines = spark.createDataFrame([(1 + i // 3, 1 + i % 3, *[f"{c}{i}" for c in schemas.FEED_SOURCE_COLUMNS]) for i in range(7)],
+                                  ["chunk_no", "line_in_chunk", *schemas.FEED_SOURCE_COLUMNS])
+    csv_files.write_chunk_files(lines, f"{tmp_path}/chunks")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were many
+    try:
+        read = csv_files.read_chunk_files(spark, f"{tmp_path}/chunks")
+        assert "SortMergeJoin" not in plan_of(read)
+        assert sorted(map(tuple, read.collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

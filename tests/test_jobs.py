@@ -87,6 +87,16 @@ def test_detection_export_files_and_restart(spark, sf001):
     assert again.count() == 0
 
 
+def test_many_small_detection_files_are_written_by_several_tasks(spark):
+    out = f"{fresh_dir()}/files"
+    fields = ["y_start_time", "detection_time", "pattern_id", "action_type", "customer_name", "merchant_id"]
+    csv_files.write_detection_files(
+        spark.range(400).select("id", F.floor(F.col("id") / 10).alias("file_no"), *[F.lit("x").alias(c) for c in fields]), out)
+    names = [os.path.basename(path) for path in glob.glob(f"{out}/file_no=*/*.csv")]
+    assert len(names) == 40
+    assert len({name.split("-")[1] for name in names}) > 1  # the number of the task
+
+
 def test_export_resumes_an_unfinished_run(spark, sf001):
     root = fresh_dir()
     log = spark.read.parquet(f"{sf001}/finding_log.parquet")

@@ -95,8 +95,11 @@ def merchant_percentiles(profile: DataFrame, hi: float = HI, lo: float = LO) ->
 
 
 def upgrade_evidence(profile: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Profiles at or above the count cutoff and at or below the weight cutoff of their merchant."""
-    return (profile.join(cutoffs, "merchant_id")
+    """Profiles at or above the count cutoff and at or below the weight cutoff of their merchant.
+
+    The cutoffs, one row per merchant, go to every task, so the profiles stay where they are.
+    """
+    return (profile.join(F.broadcast(cutoffs), "merchant_id")
             .where((F.col("total_transactions") >= F.col("tx_90th"))
                    & (F.col("avg_weightage") <= F.col("weight_10th")))
             .select("customer_id", "customer_name", "merchant_id", "total_transactions",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paysift.operators import rules as R
 from paysift.operators.ingest import ARRIVAL, first_arrivals
 from paysift.plans import inputs
-from paysift.sources import tables
+from paysift.sources import store, tables
 from paysift.plans.inputs import STORED_SQL, SUMMARY_SQL, WEIGHTS_SQL
 
 
@@ -49,6 +49,11 @@ def customer_profile(spark: SparkSession, data_dir: str,
                               inputs.weights(spark, data_dir, True), min_merchant_tx)
 
 
+def _kept_profile(spark: SparkSession, data_dir: str, min_merchant_tx: int) -> DataFrame:
+    """The customer profile, computed once for the plans that read it several times."""
+    return store.keep(customer_profile(spark, data_dir, min_merchant_tx), "profile")
+
+
 def merchant_percentiles(spark: SparkSession, data_dir: str,
                          min_merchant_tx: int = R.MIN_MERCHANT_TX, hi: float = R.HI,
                          lo: float = R.LO) -> DataFrame:
@@ -60,7 +65,7 @@ def upgrade_evidence(spark: SparkSession, data_dir: str,
                      min_merchant_tx: int = R.MIN_MERCHANT_TX, hi: float = R.HI,
                      lo: float = R.LO) -> DataFrame:
     """Profiles passing the UPGRADE screen, with their cutoffs, before suppression."""
-    profile = customer_profile(spark, data_dir, min_merchant_tx)
+    profile = _kept_profile(spark, data_dir, min_merchant_tx)
     return R.upgrade_evidence(profile, R.merchant_percentiles(profile, hi, lo))
 
 

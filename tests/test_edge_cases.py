@@ -17,6 +17,7 @@ from paysift.operators import ingest as I
 from paysift.operators import reports as P
 from paysift.operators import rules as R
 from paysift.operators.summary import customer_merchant_summary, merge_summaries
+from paysift.plans import rules as plans_rules
 from tests.conftest import plan_of
 
 NOW = "2025-01-01 00:00:00"
@@ -295,3 +296,11 @@ def test_content_is_compared_only_for_ids_on_several_lines(spark):
     found = I.duplicate_conflicts(feed)
     assert "LeftSemi" in plan_of(found)
     assert {tuple(r) for r in found.collect()} == {("A", 2, 2, 1), (None, 2, 2, 1)}
+
+
+def test_upgrade_evidence_reads_a_profile_computed_once(spark, sf0001):
+    found = plans_rules.upgrade_evidence(spark, sf0001, min_merchant_tx=20)
+    assert found.count() > 0
+    plan = plan_of(found)
+    assert "ExistingRDD" not in plan  # the summary, from which the profile is computed
+    assert "SortMergeJoin" not in plan.split("Initial Plan")[0]

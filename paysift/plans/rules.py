@@ -58,7 +58,7 @@ def merchant_percentiles(spark: SparkSession, data_dir: str,
                          min_merchant_tx: int = R.MIN_MERCHANT_TX, hi: float = R.HI,
                          lo: float = R.LO) -> DataFrame:
     """Per eligible merchant: interpolated cutoffs of counts and mean weights."""
-    return R.merchant_percentiles(customer_profile(spark, data_dir, min_merchant_tx), hi, lo)
+    return R.merchant_percentiles(_kept_profile(spark, data_dir, min_merchant_tx), hi, lo)
 
 
 def upgrade_evidence(spark: SparkSession, data_dir: str,

@@ -304,3 +304,9 @@ def test_upgrade_evidence_reads_a_profile_computed_once(spark, sf0001):
     plan = plan_of(found)
     assert "ExistingRDD" not in plan  # the summary, from which the profile is computed
     assert "SortMergeJoin" not in plan.split("Initial Plan")[0]
+
+
+def test_merchant_percentiles_read_a_profile_computed_once(spark, sf0001):
+    cutoffs = plans_rules.merchant_percentiles(spark, sf0001, min_merchant_tx=20)
+    assert cutoffs.count() > 0
+    assert "ExistingRDD" not in plan_of(cutoffs)  # the summary, from which the profile is computed

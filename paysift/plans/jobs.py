@@ -207,12 +207,12 @@ def progress_with(spark: SparkSession, data_dir: str, progress_path: str) -> Dat
 
 
 def publish_from_offset(spark: SparkSession, data_dir: str, size: int, work_dir: str,
-                        now=None) -> DataFrame:
+                        now=None) -> tuple[DataFrame, DataFrame]:
     """Publish feed lines past the saved offset as chunks, then save the new offset.
 
     A run stopped between the publication log and the progress row is finished
     first: the log holds the offset after each chunk. Returns the published lines
-    with chunk_no, line_in_chunk and ordinal.
+    with chunk_no, line_in_chunk and ordinal, and the rows added to the log.
     """
     progress_path = f"{work_dir}/progress"
 
@@ -231,18 +231,19 @@ def publish_from_offset(spark: SparkSession, data_dir: str, size: int, work_dir:
         save(logged)
         saved = logged
     lines = chunk_lines(numbered_feed(spark, data_dir), F.lit(saved), size)
-    end = publish(spark, lines, saved, work_dir).agg(F.max("next_row")).first()[0]
+    logged_now = publish(spark, lines, saved, work_dir)
+    end = logged_now.agg(F.max("next_row")).first()[0]
     if end is not None:
         save(end)
-    return lines
+    return lines, logged_now
 
 
 def incremental_chunk_export(spark: SparkSession, data_dir: str, size: int = 10000,
                              work_dir: str | None = None) -> DataFrame:
     """Publish only lines past the producer's saved offset, then record the new offset."""
     root = work_dir or new_run_dir(spark, "producer")
-    return publish_from_offset(spark, data_dir, size, root).select(
-        "chunk_no", "line_in_chunk", "ordinal", "transaction_id")
+    lines, _ = publish_from_offset(spark, data_dir, size, root)
+    return lines.select("chunk_no", "line_in_chunk", "ordinal", "transaction_id")
 
 
 def producer_run(spark: SparkSession, data_dir: str, size: int = 10000,
@@ -253,9 +254,10 @@ def producer_run(spark: SparkSession, data_dir: str, size: int = 10000,
     """
     root = work_dir or new_run_dir(spark, "producer")
     importance_upsert(spark, data_dir, f"{root}/weights")
-    lines = publish_from_offset(spark, data_dir, size, root)
-    return lines.groupBy("chunk_no").agg(F.min("ordinal").alias("first_row"),
-                                         F.count(F.lit(1)).alias("row_count"))
+    _, chunks = publish_from_offset(spark, data_dir, size, root)
+    # The log counts chunks on from earlier runs; a chunk's folder has its number in this one.
+    return chunks.select(F.substring_index("folder", "=", -1).cast("int").alias("chunk_no"),
+                         (F.col("next_row") - F.col("lines")).alias("first_row"), F.col("lines").alias("row_count"))
 
 
 TRANSACTIONS_BACKFILL_SQL = inputs.STORED_SQL + "\nSELECT * FROM stored"

@@ -117,6 +117,16 @@ def test_producer_resumes_from_saved_offset(spark, sf0001):
     assert jobs.producer_run(spark, sf0001, size=1000, work_dir=root).count() == 0
 
 
+def test_producer_reports_its_chunks_from_the_publication_log(spark, sf0001):
+    root = fresh_dir()
+    chunks = jobs.producer_run(spark, sf0001, size=100, work_dir=root)
+    assert "Window" not in plan_of(chunks)  # the lines are not numbered again
+    want = jobs.incremental_chunk_export(spark, sf0001, size=100, work_dir=fresh_dir()).groupBy("chunk_no").agg(
+        F.min("ordinal").alias("first_row"), F.count("*").alias("row_count"))
+    assert chunks.dtypes == want.dtypes
+    assert sorted(chunks.collect()) == sorted(want.collect())
+
+
 def test_batch_detect_rerun_appends_nothing(spark, sf001):
     path = fresh_dir() + "/log"
     first = jobs.batch_detect_run(spark, sf001, work_dir=path)

@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysift import schemas
@@ -197,3 +198,21 @@ def test_lines_of_chunk_files_are_not_shuffled_to_number_them(spark, tmp_path):
         assert sorted(map(tuple, read.collect())) == sorted(map(tuple, lines.collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+@pytest.mark.parametrize("offset, size", [(0, 30), (7, 10), (61, 1)])
+def test_lines_are_shuffled_once_to_their_chunks(spark, tmp_path, offset, size):
+    """Made-up lines: one landing is larger than a chunk, and copies lie across the borders of chunks."""
+    lines = spark.range(180).selectExpr(
+        *[f"concat('{c}', id div 2) {c}" for c in schemas.FEED_SOURCE_COLUMNS], "'' terminal_ref",
+        "if(id < 130, 5L, 3L) chunk_id", "cast(id div 2 + 1 as int) line_no",
+        "if(id < 130, timestamp_ntz'2024-01-01', timestamp_ntz'2024-01-02') landed_at")
+    lines.write.parquet(f"{tmp_path}/payment_feed.parquet")
+    got, chunks = jobs.arrival_chunks(spark, str(tmp_path), offset, size)
+    plan = plan_of(got)
+    assert plan.count("hashpartitioning(chunk_no") == 1 and "hashpartitioning(landed_at" not in plan
+    want = jobs.chunk_lines(jobs.numbered_feed(spark, str(tmp_path)), F.lit(offset), size)
+    assert got.count() == 180 - offset
+    assert sorted(got.select(want.columns).collect(), key=lambda r: r.ordinal) == sorted(want.collect(), key=lambda r: r.ordinal)
+    per_chunk = want.groupBy("chunk_no").agg(F.count(F.lit(1)), F.max("ordinal") + 1, F.max("landed_at"))
+    assert sorted(chunks.collect()) == sorted(per_chunk.collect())

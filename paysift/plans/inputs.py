@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paysift import schemas
 from paysift.operators.ingest import stored_transactions, weight_snapshot
 from paysift.operators.summary import customer_merchant_summary
-from paysift.session import new_run_dir, shared_dir
+from paysift.session import new_run_dir
 from paysift.sources import store, tables
 
 #: Folders under a jobs' working folder: appended findings, and ids marked as exported.
@@ -50,13 +50,13 @@ def stored_once(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, lineage cut.
+    """``df`` computed once and kept as a table under the shared folder.
 
-    Used for the small derived tables that several parts of one plan read, so
-    the feed is deduplicated once per plan rather than once per reader.
+    Used for the derived tables that several parts of one plan read, so the feed is
+    deduplicated once per plan rather than once per reader. As columns they take less
+    room than rows do, and each reader loads only its own.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return store.keep(df, "derived")
 
 
 def weights(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysift import schemas
-from paysift.plans import jobs, log_reports
+from paysift.plans import inputs, jobs, log_reports
 from paysift.sources import csv_files, store
 from tests.conftest import plan_of
 
@@ -216,3 +216,9 @@ def test_lines_are_shuffled_once_to_their_chunks(spark, tmp_path, offset, size):
     assert sorted(got.select(want.columns).collect(), key=lambda r: r.ordinal) == sorted(want.collect(), key=lambda r: r.ordinal)
     per_chunk = want.groupBy("chunk_no").agg(F.count(F.lit(1)), F.max("ordinal") + 1, F.max("landed_at"))
     assert sorted(chunks.collect()) == sorted(per_chunk.collect())
+
+
+def test_readers_of_a_derived_table_load_only_their_columns(spark):
+    table = inputs.materialized(spark.range(5).selectExpr("id", "cast(id as string) name"))
+    assert "ReadSchema: struct<id:bigint>" in plan_of(table.select("id"))
+    assert sorted(table.collect()) == [(i, str(i)) for i in range(5)]
